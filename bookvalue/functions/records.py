@@ -12,12 +12,17 @@ def record(**fields: object) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """A constant array, handed to the JVM in one piece where ``lit`` sends each element alone."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def constant_table(spark: SparkSession, rows: Iterable[tuple], **types: str) -> DataFrame:
     """A few constant rows with the named column types.
 
     Unlike ``createDataFrame`` it starts no Python worker, and Spark knows that it is small.
     """
-    text = json.dumps([dict(zip(types, row, strict=True)) for row in rows])
+    records = [dict(zip(types, row, strict=True)) for row in rows]
     fields = ", ".join(f"{name}: {kind}" for name, kind in types.items())
-    parsed = F.from_json(F.lit(text), f"array<struct<{fields}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    table = F.inline(constant_array(records, f"struct<{fields}>"))
+    return spark.range(1, numPartitions=1).select(table)

@@ -4,14 +4,13 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookvalue.assumptions import DEFAULT_SEED
 from bookvalue.functions.draws import random_group
-from bookvalue.models.training_data import cached_for_training, tree_input
+from bookvalue.models.training_data import FEATURES, cached_for_training, feature_vector
 from bookvalue.operators.account_features import ENGINEERED_FEATURES
 from bookvalue.operators.joins import union_all
 from bookvalue.session import run_concurrently
@@ -46,21 +45,20 @@ def predict_churn(accounts: DataFrame, settings: ForestSettings = ForestSettings
     ``predicted_value`` class, and the ``prediction_confidence`` in that class.
     """
     gender = F.lower(F.trim("gender"))
-    inputs = {f"_{name}": tree_input(name) for name in _ACCOUNT_FEATURES + ENGINEERED_FEATURES}
-    inputs["_is_female"] = tree_input(F.when(gender == "female", 1).when(gender == "male", 0))
     prepared = accounts.withColumns(
         {
-            **inputs,
+            "_is_female": F.when(gender == "female", 1).when(gender == "male", 0),
             "label": F.when(F.col("churn").isin(0, 1), F.col("churn")),
             "_fold": random_group("customer_id", settings.seed, "churn fold", settings.folds),
         }
     )
-    encoded = VectorAssembler(inputCols=list(inputs), outputCol="_features").transform(prepared)
+    inputs = (*_ACCOUNT_FEATURES, *ENGINEERED_FEATURES, "_is_female")
+    encoded = prepared.select("*", feature_vector(inputs, categories={}))
     folds = [partial(_score_fold, encoded, fold, settings) for fold in range(settings.folds)]
     scored = union_all(run_concurrently(accounts.sparkSession, folds))
 
     chance = F.col("churn_probability")
-    return scored.drop(*inputs, "_fold", "_features").withColumns(
+    return scored.drop("_is_female", "_fold", FEATURES).withColumns(
         {
             "predicted_value": (chance > 0.5).cast("int"),
             "prediction_confidence": F.when(chance > 0.5, chance).otherwise(1 - chance),
@@ -75,10 +73,10 @@ def _score_fold(encoded: DataFrame, fold: int, settings: ForestSettings) -> Data
     if not size or base_rate in (0, 1):
         return encoded.where(in_fold).withColumn("churn_probability", F.lit(base_rate))
 
-    training = training.select("customer_id", "label", "_features")
+    training = training.select("customer_id", "label", FEATURES)
     with cached_for_training(training, "customer_id", size) as cached:
         forest = RandomForestClassifier(
-            featuresCol="_features",
+            featuresCol=FEATURES,
             probabilityCol="_chances",
             predictionCol="",
             rawPredictionCol="",

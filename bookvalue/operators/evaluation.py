@@ -142,7 +142,7 @@ def _positives_at_borders(judged: DataFrame, levels: DataFrame, key: str) -> Dat
     cuts = F.broadcast(borders.where(F.col("ties_called") < F.col("customers")))
     ties = judged.select(*level, key, "label").join(cuts, level, "left_semi")
     left_out = (
-        with_position(ties, [key], by=level)
+        with_position(ties, [key], by=level, few_groups=True)
         .join(cuts, level)
         .where(F.col("position") > F.col("ties_called"))
         .groupBy("product", "decile")

@@ -59,6 +59,7 @@ def _last_accepted(requests: DataFrame, quotas: Mapping[Product, int]) -> dict[s
     contested = requests.withColumn("cutoff_class", amount_class("expected_value")).join(
         F.broadcast(cutoffs), ["product", "cutoff_class"]
     )
-    ranked = with_position(contested, [F.desc("expected_value"), "customer_id"], by=["product"])
+    order = [F.desc("expected_value"), "customer_id"]
+    ranked = with_position(contested, order, by=["product"], few_groups=True)
     last = ranked.where(F.col("position") == F.col("places_left"))
     return {request.product: request for request in last.collect()}

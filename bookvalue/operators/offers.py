@@ -1,7 +1,7 @@
 """Propensities turned into expected values, next best offers and ranked lists."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,18 +62,21 @@ def best_offer(expected: PerProduct) -> tuple[Column, Column]:
 
 def with_offers(scores: DataFrame, values: ProductValues = ProductValues()) -> DataFrame:
     """Add the values of all offers, the best one, and their sum: the customer's opportunity."""
+    return scores.withColumns(_offer_columns(values))
+
+
+@cache
+def _offer_columns(values: ProductValues) -> dict[str, Column]:
     worth = sale_values(values)
     expected = expected_values(worth)
     title, best = best_offer(expected)
-    return scores.withColumns(
-        {
-            **{f"value_{product.key}": F.rint(worth[product]) for product in PRODUCTS},
-            **{f"ev_{product.key}": round_even(expected[product], 2) for product in PRODUCTS},
-            "next_best_offer": title,
-            "nbo_expected_value": round_even(best, 2),
-            "opportunity_value": round_even(reduce(add, map(or_zero, expected.values())), 2),
-        }
-    )
+    return {
+        **{f"value_{product.key}": F.rint(worth[product]) for product in PRODUCTS},
+        **{f"ev_{product.key}": round_even(expected[product], 2) for product in PRODUCTS},
+        "next_best_offer": title,
+        "nbo_expected_value": round_even(best, 2),
+        "opportunity_value": round_even(reduce(add, map(or_zero, expected.values())), 2),
+    }
 
 
 def by_opportunity() -> list[Column]:
@@ -129,7 +132,7 @@ def offer_ranking(scores: DataFrame, values: ProductValues = ProductValues()) ->
         (F.col("pos") + 1).alias("offer_position"),
     )
     order = [F.desc("expected_value"), "customer_id"]
-    ranked = with_position(own_order, order, by=["product"], name="product_rank")
+    ranked = with_position(own_order, order, by=["product"], name="product_rank", few_groups=True)
     return ranked.select(*own_order.columns, "product_rank")
 
 

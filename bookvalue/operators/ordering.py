@@ -36,10 +36,12 @@ def with_position(
     by: Sequence[str] = (),
     name: str = "position",
     size_name: str | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Number each group's rows from 1, in an order that must leave no ties.
 
     ``size_name`` names a further column for the size of the group. The rows are shuffled once.
+    ``few_groups`` is for groups whose number is fixed, such as products; it saves a size check.
     """
     keys = [*by, *order]
     sliced = materialize(
@@ -59,8 +61,8 @@ def with_position(
             F.sum("_rows").over(all_rows(slices)).alias(size_name or "_size"),
         )
     )
-    # Without groups there is one shift per slice; with them, their number has to be checked.
-    shifts = broadcast_if_small(shifts) if by else F.broadcast(shifts)
+    # There are fewer shifts than slices and groups together.
+    shifts = F.broadcast(shifts) if few_groups or not by else broadcast_if_small(shifts)
     return (
         join_null_safe(sliced, shifts, [_SLICE, *by])
         .withColumn(name, F.col("_serial") + F.col("_shift"))

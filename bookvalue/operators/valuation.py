@@ -3,6 +3,8 @@
 A null or non-finite input makes the figures that depend on it null; it never becomes a bound.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,13 @@ def with_simulated_rates(accounts: DataFrame, seed: int = DEFAULT_SEED) -> DataF
 
 def with_economics(accounts: DataFrame) -> DataFrame:
     """Add revenue, funding cost, service cost and default risk."""
+    revenue, costs_and_risk = _economics()
+    return accounts.withColumn("base_revenue", revenue).withColumns(costs_and_risk)
+
+
+@cache
+def _economics() -> tuple[Column, dict[str, Column]]:
+    """Cached, as incremental jobs would otherwise build these formulas anew for every batch."""
     revenue = BALANCE_YIELD * finite("balance") + SALARY_YIELD * finite("estimated_salary")
     revenue = clip(revenue * finite("revenue_noise"), REVENUE_FLOOR)
     service_cost = (
@@ -50,13 +59,11 @@ def with_economics(accounts: DataFrame) -> DataFrame:
         + SERVICE_COST_IF_ACTIVE * finite("active_member")
     )
     risk = (BEST_CREDIT_SCORE - finite("credit_score")) / SCORE_POINTS_PER_RISK
-    return accounts.withColumn("base_revenue", round_even(revenue, 2)).withColumns(
-        {
-            "ftp_cost": round_even(F.col("base_revenue") * finite("ftp_rate"), 2),
-            "allocated_cost": service_cost,
-            "pd_risk": round_even(clip(risk, *DEFAULT_RISK_RANGE), 4),
-        }
-    )
+    return round_even(revenue, 2), {
+        "ftp_cost": round_even(F.col("base_revenue") * finite("ftp_rate"), 2),
+        "allocated_cost": service_cost,
+        "pd_risk": round_even(clip(risk, *DEFAULT_RISK_RANGE), 4),
+    }
 
 
 def enrich_accounts(accounts: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -122,15 +129,18 @@ def retention_factor(staying: Column, projection: Projection = Projection()) ->
 
 def with_lifetime_value(scored: DataFrame, projection: Projection = Projection()) -> DataFrame:
     """Add survival, margin and lifetime value to accounts with economics and a prediction."""
+    return scored.withColumns(_lifetime_value(projection))
+
+
+@cache
+def _lifetime_value(projection: Projection) -> dict[str, Column]:
     staying, yearly = survival(), margin()
-    return scored.withColumns(
-        {
-            "survival_probability": round_even(staying, 4),
-            "churn_probability": churn_probability(),
-            "risk_adjusted_margin": round_even(yearly, 2),
-            "risk_adjusted_clv": round_even(yearly * retention_factor(staying, projection), 2),
-        }
-    )
+    return {
+        "survival_probability": round_even(staying, 4),
+        "churn_probability": churn_probability(),
+        "risk_adjusted_margin": round_even(yearly, 2),
+        "risk_adjusted_clv": round_even(yearly * retention_factor(staying, projection), 2),
+    }
 
 
 def value_book(predictions: DataFrame, projection: Projection = Projection()) -> DataFrame:

@@ -1,7 +1,8 @@
 -- Scored customers with each product's newest usable update applied.
 WITH newest AS (
     SELECT * FROM propensity_updates
-    WHERE product IN ('term_deposit', 'housing_loan', 'personal_loan') AND propensity BETWEEN 0 AND 1
+    WHERE product IN ('term_deposit', 'housing_loan', 'personal_loan')
+        AND isfinite(propensity) AND propensity BETWEEN 0 AND 1
     QUALIFY 1 = row_number() OVER (
         PARTITION BY customer_id, product ORDER BY scored_at DESC, update_id DESC)
 ), per_customer AS (

@@ -10,7 +10,9 @@ WITH versions AS (
         if(predicted_value = 1, 1 - prediction_confidence, prediction_confidence) AS s,
         if(predicted_value = 1, prediction_confidence, 1 - prediction_confidence) AS churn_probability
     FROM versions
-    WHERE is_closed OR (predicted_value IN (0, 1) AND prediction_confidence BETWEEN 0 AND 1)
+    -- File statistics leave NaN out, so a range test alone may be skipped as always true.
+    WHERE is_closed OR (
+        predicted_value IN (0, 1) AND isfinite(prediction_confidence) AND prediction_confidence BETWEEN 0 AND 1)
 ), revenues AS (
     SELECT *,
         if(isfinite(revenue), round_even(greatest(50, revenue) * 100, 0) / 100, NULL) AS base_revenue,

@@ -15,6 +15,8 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# With a null marker that never occurs, an empty field is null but a quoted one is empty text.
+_CSV_READING = {**_CSV_DIALECT, "nullValue": "\0", "enforceSchema": False, "mode": "FAILFAST"}
 
 
 class MissingColumnsError(ValueError):
@@ -33,8 +35,11 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     respelt = {name: name.lower() for name in rows.columns if name.lower() in schema}
     rows = rows.withColumnsRenamed(respelt)
     require_columns(rows, schema)
-    found = dict(rows.dtypes)
-    casts = {name: F.col(name).cast(kind) for name, kind in schema.items() if found[name] != kind}
+    casts = {}
+    for name, found in rows.dtypes:
+        if schema.get(name, found) != found:
+            value = F.nullif(name, F.lit("")) if found == "string" else F.col(name)
+            casts[name] = value.cast(schema[name])
     return rows.withColumns(casts) if casts else rows
 
 
@@ -50,9 +55,7 @@ def read_any(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
     """
     if not holds_csv(spark, path):
         return spark.read.parquet(path)
-    return spark.read.csv(
-        path, enforceSchema=False, mode="FAILFAST", multiLine=multi_line, **_CSV_DIALECT
-    )
+    return spark.read.csv(path, multiLine=multi_line, **_CSV_READING)
 
 
 def read_table(

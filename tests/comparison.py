@@ -1,13 +1,20 @@
 """Comparing Spark results with DuckDB's or with hand-written rows."""
 
+import io
 import math
 from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from bookvalue.queries import sql
+from bookvalue.queries.catalog import named_queries
 from bookvalue.sources.schemas import TABLES
 
 
@@ -17,12 +24,25 @@ def _plain(value: object) -> object:
     return tuple(map(_plain, value)) if isinstance(value, list | tuple) else value
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def table_rows(table: pa.Table) -> list[tuple]:
     """The rows as tuples, with timestamps in UTC."""
-    table = (frame.select(*columns) if columns else frame).toArrow()
     return [_plain(row) for row in zip(*(column.to_pylist() for column in table.columns))]
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    return table_rows((frame.select(*columns) if columns else frame).toArrow())
+
+
+def to_pandas(frame: DataFrame) -> pd.DataFrame:
+    return frame.toArrow().to_pandas()
+
+
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, tuple) and isinstance(right, tuple):
         return len(left) == len(right) and all(map(_same, left, right))
@@ -45,20 +65,35 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
         for side in (actual, expected)
     )
     differing = [pair for pair in zip(left, right) if not _same(*pair)]
-    assert not differing[:3]
-    assert len(left) == len(right)
+    assert not differing, f"{len(differing)} rows differ, first: {differing[0]}"
+    assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
-def stated_result(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The columns and rows of a query's SQL statement over a data folder."""
+def stated_result(name: str, data_dir: str, **filters: str) -> tuple[list[str], list[tuple]]:
+    """The columns and rows of a query's SQL statement, with optional conditions per table."""
     with duckdb.connect() as connection:
         for table in TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+            source = f"FROM '{data_dir}/{table}.parquet' WHERE {filters.get(table, 'true')}"
+            connection.execute(f"CREATE VIEW {table} AS {source}")
         result = connection.sql(sql.statement(name))
         return list(result.columns), result.fetchall()
 
 
-def assert_as_stated(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_as_stated(result: DataFrame, name: str, data_dir: str, **filters: str) -> None:
     """The result has the statement's rows, in the statement's columns."""
-    columns, expected = stated_result(name, data_dir)
+    columns, expected = stated_result(name, data_dir, **filters)
     assert_same_rows(result.select(columns), expected)
+
+
+def run_queries(spark: SparkSession, names: Iterable[str], data_dir: str) -> dict[str, Future]:
+    """Run named queries side by side. Each future holds its result as an Arrow table."""
+    queries = named_queries()
+    with ThreadPoolExecutor(8) as pool:
+        return {n: pool.submit(lambda q: q(spark, data_dir).toArrow(), queries[n]) for n in names}
+
+
+def pairwise_auc(labels: Iterable, scores: Iterable) -> float:
+    """The share of positive-negative pairs that the positive wins, ties counting half."""
+    labels, scores = np.asarray(labels, dtype=bool), np.asarray(scores)
+    negatives = scores[~labels]
+    return np.mean([(np.sign(score - negatives).mean() + 1) / 2 for score in scores[labels]])
