@@ -1,4 +1,4 @@
-"""Building blocks for results that always have the same few rows."""
+"""Structs and constants, the building blocks of results with a fixed set of rows."""
 
 import json
 from collections.abc import Iterable
@@ -12,6 +12,16 @@ def record(**fields: object) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
+def computed_once(**columns: Column) -> Column:
+    """New columns for a ``select``, computed there and nowhere else.
+
+    Catalyst copies a column's formula into every later filter and join condition that uses it.
+    For a large formula that costs far more than the earlier filtering saves, and a generator is
+    a step that nothing is pushed through.
+    """
+    return F.inline(F.array(record(**columns)))
+
+
 def constant_array(values: Iterable, element_type: str) -> Column:
     """A constant array, handed to the JVM in one piece where ``lit`` sends each element alone."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -33,10 +33,11 @@ def encode(rows: DataFrame, features: FeatureSet, vocabulary: DataFrame) -> Data
     for name, slot in slots.items():
         entries = vocabulary.where(F.col("column_name") == name)
         rows = rows.join(entries.select("value", "slot").toDF(name, slot), name, "left")
+    found = F.array_remove(F.array(*(F.coalesce(slot, F.lit(-1)) for slot in slots.values())), -1)
     return rows.select(
         "contact_id",
         F.col(features.product.key).alias("label"),
-        F.sort_array(F.array_compact(F.array(*slots.values()))).alias("hot_slots"),
+        F.sort_array(found).alias("hot_slots"),
         vocabulary.agg(F.count("*").cast("int")).scalar().alias("slot_count"),
         F.array(*features.numeric).cast("array<double>").alias("numeric_features"),
     )

@@ -29,19 +29,33 @@ def coerce_numbers(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.withColumns({name: parse_decimal(name) for name in texts})
 
 
+def with_probabilities(rows: DataFrame, given_survival: str = "survival_probability") -> DataFrame:
+    """Derive churn and survival probability leniently: a missing class or confidence counts as 0.
+
+    A number in the column ``given_survival``, if there is one, takes precedence, even 0.
+    """
+    given = F.col(given_survival) if given_survival in rows.columns else F.lit(None)
+    return rows.fillna(0, "prediction_confidence").withColumns(
+        {
+            "churn_probability": churn_probability(),
+            "survival_probability": F.coalesce(given, survival()),
+        }
+    )
+
+
 def normalise_ledger(ledger: DataFrame) -> DataFrame:
     """The dashboard's figures for each ledger entry. What is not a number counts as 0.
 
     Survival and margin are derived unless finance overrides them. A survival override of 0
     counts, but a margin override of 0 means that none was given.
     """
-    booked = coerce_numbers(ledger, LEDGER_NUMBERS).withColumns(
+    numeric = coerce_numbers(ledger, LEDGER_NUMBERS)
+    booked = with_probabilities(numeric, "survival_override").withColumns(
         {
             "revenue": or_zero("booked_revenue"),
             "funding_cost": or_zero("booked_ftp"),
             "service_cost": or_zero("booked_service_cost"),
             "pd_risk": or_zero("rated_pd"),
-            "prediction_confidence": or_zero("prediction_confidence"),
         }
     )
     net = F.col("revenue") - F.col("funding_cost") - F.col("service_cost")
@@ -53,8 +67,8 @@ def normalise_ledger(ledger: DataFrame) -> DataFrame:
         "funding_cost",
         "service_cost",
         "pd_risk",
-        churn_probability().alias("churn_probability"),
-        F.coalesce("survival_override", survival()).alias("survival_probability"),
+        "churn_probability",
+        "survival_probability",
         net.alias("net_operating_margin"),
         margin.alias("risk_adjusted_margin"),
     )

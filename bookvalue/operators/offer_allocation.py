@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from bookvalue.assumptions import PRODUCTS, Product, ProductValues
+from bookvalue.functions.records import computed_once
 from bookvalue.operators.offers import PerProduct, best_offer, expected_values, sale_values
 from bookvalue.operators.ordering import amount_class, cutoff_classes, with_position
 
@@ -45,7 +46,7 @@ def _requests(scores: DataFrame, offers: PerProduct, cutoffs: Mapping[str, Row])
     title, expected = best_offer({product: F.col(product.key) for product in PRODUCTS})
     return (
         scores.select("customer_id", *(value.alias(p.key) for p, value in reachable.items()))
-        .select("customer_id", title.alias("product"), expected.alias("expected_value"))
+        .select("customer_id", computed_once(product=title, expected_value=expected))
         .where(F.isnotnull("expected_value"))
     )
 

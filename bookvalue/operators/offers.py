@@ -16,7 +16,7 @@ from bookvalue.assumptions import (
     ProductValues,
 )
 from bookvalue.functions.numeric import cents, clip, or_zero, round_even
-from bookvalue.functions.records import record
+from bookvalue.functions.records import computed_once, record
 from bookvalue.operators.customer_lists import Search
 from bookvalue.operators.joins import broadcast_if_small
 from bookvalue.operators.ordering import (
@@ -83,9 +83,9 @@ def by_opportunity() -> list[Column]:
     return [F.desc("opportunity_value"), F.asc("customer_id")]
 
 
-def recommendations(offers: DataFrame) -> DataFrame:
-    """The whole book with its offers, ranked by opportunity."""
-    columns = [name for name in RECOMMENDATIONS if name != "opportunity_rank"]
+def recommendations(offers: DataFrame, *further: str) -> DataFrame:
+    """The whole book with its offers and any ``further`` columns, ranked by opportunity."""
+    columns = [name for name in (*RECOMMENDATIONS, *further) if name != "opportunity_rank"]
     return with_position(offers.select(*columns), by_opportunity(), name="opportunity_rank")
 
 
@@ -120,16 +120,15 @@ def search_target_list(targets: DataFrame, search: Search) -> DataFrame:
 def offer_ranking(scores: DataFrame, values: ProductValues = ProductValues()) -> DataFrame:
     """Every possible offer, with its place among the customer's and its rank within the product."""
     expected = expected_values(sale_values(values))
-    offers = [
-        record(negated=-expected[product], precedence=precedence, product=product.title)
-        for precedence, product in enumerate(PRODUCTS)
-    ]
-    possible = F.filter(F.array(*offers), lambda offer: offer["negated"].isNotNull())
-    own_order = scores.select("customer_id", F.posexplode(F.sort_array(possible))).select(
-        "customer_id",
-        "col.product",
-        F.negative("col.negated").alias("expected_value"),
-        (F.col("pos") + 1).alias("offer_position"),
+    offers = []
+    for place, product in enumerate(PRODUCTS):
+        own = expected[product]
+        beaten = [expected[earlier] >= own for earlier in PRODUCTS[:place]]
+        beaten += [expected[later] > own for later in PRODUCTS[place + 1 :]]
+        position = sum((F.when(defeat, 1).otherwise(0) for defeat in beaten), start=1)
+        offers.append(record(product=product.title, expected_value=own, offer_position=position))
+    own_order = scores.select("customer_id", F.inline(F.array(*offers))).where(
+        F.isnotnull("expected_value")
     )
     order = [F.desc("expected_value"), "customer_id"]
     ranked = with_position(own_order, order, by=["product"], name="product_rank", few_groups=True)
@@ -143,9 +142,12 @@ def branch_call_lists(offers: DataFrame, branches: DataFrame) -> DataFrame:
     themselves is sorted, however many customers a branch has.
     """
     capacities = branches.where(F.col("call_capacity") > 0).select("branch_id", "call_capacity")
+    offer = computed_once(
+        next_best_offer=F.col("next_best_offer"), opportunity_value=F.col("opportunity_value")
+    )
     candidates = (
-        offers.where(F.isnotnull("next_best_offer"))
-        .select("branch_id", "customer_id", "next_best_offer", "opportunity_value")
+        offers.select("branch_id", "customer_id", offer)
+        .where(F.isnotnull("next_best_offer"))
         .join(capacities, "branch_id")
     )
     cutoffs = cutoff_classes(candidates, "opportunity_value", "call_capacity", by=["branch_id"])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookvalue.functions.numeric import cents, finite, money_sum, or_zero, positive_part, share
-from bookvalue.functions.records import record
+from bookvalue.functions.records import computed_once, record
 from bookvalue.operators.distribution import (
     frequency_table,
     money_total,
@@ -116,7 +116,7 @@ def pareto_curve(book: DataFrame, by: Sequence[str] = (), points: int = 100) ->
     positions. ``top20_point`` marks the last point within the best fifth of the customers.
     """
     levels = (
-        book.withColumn("each", cents("risk_adjusted_clv"))
+        book.select(*by, computed_once(each=cents("risk_adjusted_clv")))
         .where(F.col("each") > 0)
         .groupBy(*by, "each")
         .agg(F.count("*").alias("customers"), F.sum("each").alias("cents"))

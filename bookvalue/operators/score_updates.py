@@ -58,25 +58,25 @@ def merge_scores(stored: DataFrame, latest: DataFrame) -> DataFrame:
     return stored.join(arriving, "customer_id").withColumns(merged).drop("_arriving")
 
 
-def offer_changes(before: DataFrame, after: DataFrame, merged: DataFrame) -> DataFrame:
-    """Each customer's offer and rank in two sets of recommendations, and the products updated."""
+def with_products_updated(stored: DataFrame) -> DataFrame:
+    """Add ``products_updated``: how many of the customer's propensities come from an update."""
+    updated = sum(F.isnotnull(name).cast("int") for name in LATEST.values())
+    return stored.withColumn("products_updated", updated)
+
+
+def offer_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each customer's offer and rank before and after their ``products_updated``."""
     previous = before.select(
         "customer_id",
         F.col("next_best_offer").alias("previous_offer"),
         F.col("opportunity_rank").alias("previous_rank"),
     )
-    updated = F.size(F.array_compact(F.array(*LATEST.values())))
-    counts = merged.select("customer_id", updated.alias("products_updated"))
-    return (
-        after.join(previous, "customer_id")
-        .join(counts, "customer_id")
-        .select(
-            "customer_id",
-            "products_updated",
-            "previous_offer",
-            "next_best_offer",
-            "opportunity_value",
-            "previous_rank",
-            "opportunity_rank",
-        )
+    return after.join(previous, "customer_id").select(
+        "customer_id",
+        "products_updated",
+        "previous_offer",
+        "next_best_offer",
+        "opportunity_value",
+        "previous_rank",
+        "opportunity_rank",
     )

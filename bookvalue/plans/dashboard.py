@@ -11,8 +11,9 @@ from bookvalue.functions.records import record
 from bookvalue.operators import panels, portfolio
 from bookvalue.operators.customer_lists import priority_lists
 from bookvalue.operators.facets import book_per_view, facet_cube
+from bookvalue.plans.inputs import read_book
 from bookvalue.session import run_concurrently
-from bookvalue.sources.schemas import BOOK, VIEWS
+from bookvalue.sources.schemas import VIEWS
 from bookvalue.sources.scratch import materialize
 from bookvalue.sources.tables import read_table, write_table
 
@@ -26,7 +27,7 @@ def refresh_dashboard(
 
     Writes one table ``<panel>.parquet`` per panel, with a ``view_id`` column.
     """
-    stored_book, saved_views = read_table(spark, book, BOOK), read_table(spark, views, VIEWS)
+    stored_book, saved_views = read_book(spark, book), read_table(spark, views, VIEWS)
     return store_panels(stored_book, saved_views, output, projection)["headline"]
 
 
@@ -72,7 +73,7 @@ def _in_one_pass(viewed: DataFrame, views: DataFrame, aggregates: Column) -> Dat
 
 def build_facet_lookup(spark: SparkSession, book: str, output: str) -> DataFrame:
     """Precompute the headline figures of every filter setting as ``facet_lookup.parquet``."""
-    return store_facet_lookup(read_table(spark, book, BOOK), output)
+    return store_facet_lookup(read_book(spark, book), output)
 
 
 def store_facet_lookup(book: DataFrame, output: str) -> DataFrame:
@@ -84,7 +85,7 @@ def assign_quadrants(spark: SparkSession, book: str, output: str) -> DataFrame:
 
     Writes ``retention_actions.parquet`` and the totals per quadrant, ``quadrant_totals.parquet``.
     """
-    return store_quadrants(read_table(spark, book, BOOK), output)
+    return store_quadrants(read_book(spark, book), output)
 
 
 def store_quadrants(book: DataFrame, output: str) -> DataFrame:

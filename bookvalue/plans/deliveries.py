@@ -150,13 +150,14 @@ def update_offers(
         narrow = offers.select("customer_id", "next_best_offer", "opportunity_value")
         return with_position(narrow, by_opportunity(), name="opportunity_rank")
 
-    def rank_after() -> DataFrame:
+    def merge_and_rank() -> DataFrame:
         for_each_delivery(log, "month", output, merge)
-        refreshed = recommendations(with_offers(table.read(), values))
+        merged = score_updates.with_products_updated(table.read())
+        refreshed = recommendations(with_offers(merged, values), "products_updated")
         return write_table(refreshed, f"{output}/recommendations.parquet")
 
-    before, after = run_concurrently(spark, [rank_before, rank_after])
-    return score_updates.offer_changes(before, after, table.read())
+    before, after = run_concurrently(spark, [rank_before, merge_and_rank])
+    return score_updates.offer_changes(before, after)
 
 
 def _commit(

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookvalue.assumptions import DEFAULT_SEED
+from bookvalue.operators.ledger import coerce_numbers, with_probabilities
 from bookvalue.operators.ordering import with_position
 from bookvalue.operators.parsing import CONFIDENCE_PREFIX, OK, data_lines, parse_campaign_lines
 from bookvalue.operators.valuation import with_simulated_rates
 from bookvalue.sources.schemas import (
+    BOOK,
     CAMPAIGN_FIELDS,
     CONTACTS,
     FILE_LINES,
@@ -62,13 +64,32 @@ def read_predictions(
     """
     rows = read_any(spark, path)
     if _TOOL_CLASS in rows.columns:
-        confidence = column_with_prefix(rows, CONFIDENCE_PREFIX)
-        renamed = rows.withColumnsRenamed({**_TOOL_NAMES, confidence: "prediction_confidence"})
-        rows = with_simulated_rates(conform(renamed, subset(needed, "customer_id")), seed)
+        keyed = conform(_with_library_names(rows), subset(needed, "customer_id"))
+        rows = with_simulated_rates(keyed, seed)
     optional = [name.lower() for name in rows.columns if name.lower() in PREDICTIONS]
     return conform(rows, subset(PREDICTIONS, *optional) | needed)
 
 
+def read_book(spark: SparkSession, path: str) -> DataFrame:
+    """A valued book, from its table or from comma-separated files that people may have edited.
+
+    In such files an unreadable number is null, and the probabilities follow from class and
+    confidence unless a survival probability is given.
+    """
+    rows = read_any(spark, path)
+    if holds_csv(spark, path):
+        numbers = [name for name, kind in BOOK.items() if kind != "string"]
+        rows = with_probabilities(coerce_numbers(_with_library_names(rows), numbers))
+    return conform(rows, BOOK)
+
+
+def _with_library_names(export: DataFrame) -> DataFrame:
+    names = {name: name.lower() for name in export.columns} | _TOOL_NAMES
+    if _TOOL_CLASS in export.columns:
+        names[column_with_prefix(export, CONFIDENCE_PREFIX)] = "prediction_confidence"
+    return export.toDF(*map(names.get, export.columns))
+
+
 def column_with_prefix(rows: DataFrame, prefix: str) -> str:
     """The leftmost column whose name starts with the prefix."""
     for name in rows.columns:

@@ -9,13 +9,13 @@ from bookvalue.plans.training import train_models
 from bookvalue.queries.modelling import GO_LIVE
 from bookvalue.session import run_concurrently
 from bookvalue.sources.scratch import scratch_path
-from bookvalue.sources.tables import load, table_path
+from bookvalue.sources.tables import table_path
 from bookvalue.streaming import accounts, cross_sell
 from bookvalue.streaming.feed import Feed, replay
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str) -> Feed:
-    return replay(load(spark, data_dir, table), scratch_path(spark, "landing"))
+    return replay(spark, table_path(data_dir, table))
 
 
 def stream_clv_valuation(spark: SparkSession, data_dir: str) -> DataFrame:

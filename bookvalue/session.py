@@ -18,6 +18,9 @@ SESSION_SETTINGS = {
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat the same steps per fold or batch; let them reuse the code compiled for those.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression is most of the planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

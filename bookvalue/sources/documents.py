@@ -23,9 +23,13 @@ def _matches(spark: SparkSession, pattern: str) -> list[JavaObject]:
     return filesystem.globStatus(location) or []
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match the path, which may hold wildcards."""
+    return len(_matches(spark, pattern))
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches the path, which may hold wildcards."""
-    return len(_matches(spark, pattern)) > 0
+    return count_matches(spark, pattern) > 0
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

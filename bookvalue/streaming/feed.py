@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from bookvalue.functions.numeric import or_zero
 from bookvalue.sources.batch_tables import BatchTable
-from bookvalue.sources.documents import matching_paths
+from bookvalue.sources.documents import count_matches
 from bookvalue.sources.schemas import Schema, ddl
+from bookvalue.sources.scratch import scratch_path
 
 
 @dataclass(frozen=True)
@@ -59,17 +60,28 @@ class Feed:
             query.stop()
 
 
-def replay(log: DataFrame, landing: str, batches: int = 3) -> Feed:
-    """Lay a stored log out as a feed, in the order of ``logged_at``, to backfill a stream job."""
+def replay(spark: SparkSession, log: str, batches: int = 3) -> Feed:
+    """A stored log as a feed of several batches, to backfill a stream job.
+
+    A folder with enough files is read where it lies. Anything else is first laid out in the
+    shared folder, in the order of ``logged_at``.
+    """
+    landing = log
+    if count_matches(spark, f"{log}/*.parquet") < batches:
+        landing = scratch_path(spark, "landing")
+        _write_in_arrival_order(spark.read.parquet(log), landing, batches)
+    files = count_matches(spark, f"{landing}/*.parquet")
+    return Feed(landing, files_per_batch=min(math.ceil(files / batches), Feed.files_per_batch))
+
+
+def _write_in_arrival_order(log: DataFrame, landing: str, parts: int) -> None:
     logged = F.unix_micros("logged_at")
     first, last = log.agg(or_zero(F.min(logged)), or_zero(F.max(logged))).first()
     span = last - first + 1
-    borders = [F.timestamp_micros(F.lit(first + span * n // batches)) for n in range(batches + 1)]
+    borders = [F.timestamp_micros(F.lit(first + span * n // parts)) for n in range(parts + 1)]
     for start, end in pairwise(borders):
         arrivals = log.where((F.col("logged_at") >= start) & (F.col("logged_at") < end))
         arrivals.write.parquet(landing, mode="append")
-    files = len(matching_paths(log.sparkSession, f"{landing}/*.parquet"))
-    return Feed(landing, files_per_batch=math.ceil(files / batches))
 
 
 def unseen(records: DataFrame, seen: BatchTable, number: int, key: str, time: str) -> DataFrame:

@@ -4,8 +4,8 @@ import pytest
 
 from bookvalue.plans import ingest
 from bookvalue.plans.campaign import build_modelling_table
-from bookvalue.plans.inputs import read_contacts, read_lines, read_predictions
-from bookvalue.sources.schemas import ACCOUNTS
+from bookvalue.plans.inputs import read_book, read_contacts, read_lines, read_predictions
+from bookvalue.sources.schemas import ACCOUNTS, BOOK
 from bookvalue.sources.tables import MissingColumnsError, read_table, table_path
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import CAMPAIGN_HEADER, PREDICTION_HEADER, campaign_line
@@ -76,6 +76,16 @@ def test_the_scoring_tools_export_is_a_job_input(spark, tmp_path):
         read_predictions(spark, unsure)
 
 
+def test_an_edited_book_is_read_leniently(spark, tmp_path):
+    others = [name.upper() for name in BOOK if "predict" not in name and "probability" not in name]
+    header = ",".join(["PredictedValue,PredictionConfidence,Survival_Probability", *others])
+    starts = ("1,0.75,", "0,0.75,0", "?,n/a,")
+    lines = [",".join([start, *["12f"] * len(others)]) for start in starts]
+    book = read_book(spark, deliver(tmp_path / "book.csv", header, *lines))
+    figures = rows_of(book, "churn_probability", "survival_probability", "risk_adjusted_clv")
+    assert figures == [(0.75, 0.25, None), (0.25, 0, None), (1, 0, None)]
+
+
 def test_comma_separated_columns_are_found_by_name(spark, tmp_path):
     header = ",".join(["country", *reversed(ACCOUNTS)])
     path = deliver(tmp_path / "accounts.csv", header, "Spain,1,9.5,0,1,2,NaN,3,40,Male,,0042")

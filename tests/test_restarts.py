@@ -5,8 +5,8 @@ import json
 import pytest
 
 from bookvalue.assumptions import ProductValues, Projection
+from bookvalue.models.boosting import BoostingSettings
 from bookvalue.models.churn import ForestSettings
-from bookvalue.models.propensity import BoostingSettings
 from bookvalue.operators.campaign import monthly_arrivals
 from bookvalue.operators.offers import recommendations, with_offers
 from bookvalue.operators.valuation import enrich_accounts, with_lifetime_value

@@ -6,14 +6,15 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from bookvalue.models.propensity import BoostingSettings, PropensityModel
+from bookvalue.models.boosting import BoostingSettings
+from bookvalue.models.propensity import PropensityModel
 from bookvalue.operators.campaign import with_labels
 from bookvalue.plans.training import train_models
 from bookvalue.sources import batch_tables
 from bookvalue.sources.schemas import TABLES
 from bookvalue.sources.tables import table_path
 from bookvalue.streaming import accounts, cross_sell
-from bookvalue.streaming.feed import Feed
+from bookvalue.streaming.feed import Feed, replay
 from tests import samples
 from tests.comparison import assert_as_stated, assert_same_rows, rows_of
 from tests.failures import stops_before_writing
@@ -40,6 +41,16 @@ def rough_ride(tmp_path):
     return ride
 
 
+def test_a_stored_log_is_replayed_whole_in_several_batches(spark, odd_tables, tmp_path):
+    log, batches = table_path(odd_tables, "campaign_contacts"), {}
+    feed = replay(spark, log)
+    stream = feed.read(spark, TABLES["campaign_contacts"])
+    feed.run(stream, str(tmp_path), lambda number, batch: batches.update({number: rows_of(batch)}))
+    assert list(batches) == [1, 2, 3]
+    assert_same_rows(sum(batches.values(), []), spark.read.parquet(log))
+    assert replay(spark, feed.landing) == feed
+
+
 def test_each_update_is_valued_or_quarantined_once(spark, odd_tables, rough_ride, tmp_path):
     history = rough_ride(partial(accounts.value_updates, spark), "prediction_updates", "quarantine")
     assert_as_stated(history, "stream_clv_valuation", odd_tables)
