@@ -1,21 +1,25 @@
 """The campaign's customers and results. A repeated record counts once."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookvalue.assumptions import PRODUCTS
+from bookvalue.assumptions import PRODUCTS, TERM_DEPOSIT
 from bookvalue.functions.numeric import or_zero
 from bookvalue.functions.periods import period_start
 from bookvalue.functions.text import yes_flag
 from bookvalue.operators.distribution import frequency_table, quantile
 from bookvalue.operators.ordering import rows_before, with_position
-from bookvalue.operators.profiling import bought
 from bookvalue.sources.scratch import materialize
 
 LABELS = tuple(product.key for product in PRODUCTS)
 FIRST_CUSTOMER_NUMBER = 100_000
 
 
+def bought() -> Column:
+    """1 if the contact bought the term deposit, else 0."""
+    return yes_flag(TERM_DEPOSIT.outcome)
+
+
 def with_labels(contacts: DataFrame) -> DataFrame:
     """Add a 0/1 label named after each product."""
     return contacts.withColumns({product.key: yes_flag(product.outcome) for product in PRODUCTS})
@@ -51,6 +55,7 @@ def monthly_rates(contacts: DataFrame) -> DataFrame:
             F.sum("term_deposit").alias("buyers"),
         )
     )
+    # This window sees one row per month.
     earlier = rows_before(Window.orderBy("month_start"))
     earlier_rate = F.sum("buyers").over(earlier) / F.sum("contacts").over(earlier)
     return (

@@ -212,7 +212,7 @@ def with_scopes(rows: DataFrame, dimension: str = "product_segment") -> DataFram
 
 
 def approx_value_quantiles(
-    book: DataFrame, percents: Sequence[int] = (1, 10, 25, 50, 75, 90, 99), accuracy: int = 10_000
+    book: DataFrame, percents: Sequence[int] = (1, 10, 25, 50, 75, 90, 99), accuracy: int = 4000
 ) -> DataFrame:
     """Value quantiles of the book and its product segments, within ``n / accuracy`` ranks."""
     fractions = [percent / 100 for percent in percents]

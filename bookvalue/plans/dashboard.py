@@ -1,6 +1,7 @@
 """Jobs that store the data behind the portfolio dashboard. A rerun replaces their output."""
 
-from collections.abc import Callable
+from collections import ChainMap
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,8 +45,21 @@ def store_panels(
         "drivers": panels.value_drivers(),
         "yearly_projection": panels.yearly_projection(projection),
     }
-    together = materialize(_in_one_pass(viewed, views, record(**aggregates)))
-    builders: dict[str, Callable[[], DataFrame]] = {
+
+    def store(name: str, build: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        return {name: write_table(build(), f"{output}/{name}.parquet")}
+
+    def store_aggregates() -> dict[str, DataFrame]:
+        together = materialize(_in_one_pass(viewed, views, record(**aggregates)))
+        return side_by_side(
+            partial(store, name, partial(together.select, "view_id", F.inline(f"panels.{name}")))
+            for name in aggregates
+        )
+
+    def side_by_side(writes: Iterable[Callable[[], dict]]) -> dict[str, DataFrame]:
+        return dict(ChainMap(*run_concurrently(book.sparkSession, writes)))
+
+    builders = {
         "pareto_curve": lambda: portfolio.pareto_curve(viewed, _VIEW),
         "scatter_points": lambda: portfolio.scatter_sample(viewed, _VIEW),
         "histograms": lambda: portfolio.histograms(viewed, _VIEW),
@@ -53,14 +67,7 @@ def store_panels(
         "segment_values": lambda: portfolio.segment_values(viewed, _VIEW),
         "priority_list": lambda: priority_lists(book, views),
     }
-    for name in aggregates:
-        builders[name] = partial(together.select, "view_id", F.inline(f"panels.{name}"))
-
-    def store(name: str) -> DataFrame:
-        return write_table(builders[name](), f"{output}/{name}.parquet")
-
-    stored = run_concurrently(book.sparkSession, [partial(store, name) for name in builders])
-    return dict(zip(builders, stored))
+    return side_by_side([store_aggregates, *(partial(store, *entry) for entry in builders.items())])
 
 
 def _in_one_pass(viewed: DataFrame, views: DataFrame, aggregates: Column) -> DataFrame:

@@ -4,10 +4,11 @@ A delivery is the records logged in one UTC month or quarter. Every merge is ide
 recorded once it has finished, so a stopped job can simply be started again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookvalue.assumptions import ProductValues, Projection
@@ -38,20 +39,23 @@ _STORED_CONTACTS = {**schemas.CONTACTS, "month_start": "date", "delivery": "stri
 
 
 def for_each_delivery(
-    log: DataFrame, period: str, output: str, merge: Callable[[str, DataFrame], None]
+    log: DataFrame, period: str, output: str, merge: Callable[..., None], *aggregates: Column
 ) -> None:
-    """Call ``merge(name, records)`` in time order for each delivery that is new or has grown."""
+    """Call ``merge(name, records)`` in time order for each delivery that is new or has grown.
+
+    The delivery's values of any ``aggregates`` follow as further arguments.
+    """
     spark, logged = log.sparkSession, F.unix_micros("logged_at")
     deliveries = log.groupBy(period_start("logged_at", period).cast("string")).agg(
-        F.min(logged), F.max(logged), F.count("*")
+        F.min(logged), F.max(logged), F.count("*"), *aggregates
     )
-    for name, first, last, records in sorted(deliveries.collect()):
+    for name, first, last, records, *facts in sorted(deliveries.collect()):
         receipt_path = f"{output}/finished_deliveries/{name}.json"
         receipt = {"records": records, "first_logged_micros": first, "last_logged_micros": last}
         if exists(spark, receipt_path) and read_document(spark, receipt_path) == receipt:
             continue
         span = (F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        merge(name, log.where(F.col("logged_at").between(*span)))
+        merge(name, log.where(F.col("logged_at").between(*span)), *facts)
         write_document(spark, receipt_path, receipt)
 
 
@@ -59,25 +63,30 @@ def load_contacts(spark: SparkSession, contacts: str, output: str) -> DataFrame:
     """Load marketing records, quarter by quarter, into ``contacts``, a table kept by month."""
     table = f"{output}/contacts"
     log = read_table(spark, contacts, schemas.CONTACTS)
-    for_each_delivery(log, "quarter", output, partial(merge_contacts, table))
+    months = F.collect_set(period_start("contacted_at", "month"))
+    for_each_delivery(log, "quarter", output, partial(merge_contacts, table), months)
     if not exists(spark, table):
         return constant_table(spark, [], **_STORED_CONTACTS)
     return spark.read.schema(schemas.ddl(_STORED_CONTACTS)).parquet(table)
 
 
-def merge_contacts(table: str, delivery: str, records: DataFrame) -> None:
+def merge_contacts(
+    table: str, delivery: str, records: DataFrame, months: Sequence[date] | None = None
+) -> None:
     """Store the contacts that are not yet there under ``month_start=<month>/delivery=<name>``.
 
-    Only the delivery's own months are read, and only its own folders are written: a repeated
+    Only the delivery's own ``months`` are read, and only its own folders are written: a repeated
     or half-finished attempt is replaced, and nothing else is touched.
     """
     spark = records.sparkSession
     dated = records.withColumns(
         {"month_start": period_start("contacted_at", "month"), "delivery": F.lit(delivery)}
     )
+    if months is None:
+        months = dated.agg(F.collect_set("month_start")).first()[0]
     stored = [
         folder
-        for (month,) in dated.select("month_start").distinct().collect()
+        for month in months
         for folder in matching_paths(spark, f"{table}/month_start={month}/delivery=*")
         if not folder.endswith(f"/delivery={delivery}")
     ]

@@ -48,7 +48,7 @@ class BatchTable:
         folder = self._folder(number)
         if not exists(self.spark, f"{folder}/{_COMMIT}"):
             write_table(rows.select(*self.schema), folder, self.partition_by)
-            write_document(self.spark, f"{folder}/{_COMMIT}", notes)
+            write_document(self.spark, f"{folder}/{_COMMIT}", {"schema": self.schema, **notes})
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of all committed batches or of the given ones, with their ``batch``."""
@@ -89,7 +89,7 @@ class KeyedTable:
         if snapshot_due:
             kept = self.read(before=number).join(rows, self.key, "left_anti")
             rows = kept.unionByName(rows.select(kept.columns))
-        self.batches.append(number, rows, snapshot=snapshot_due or not earlier)
+        self.batches.append(number, rows, key=self.key, snapshot=snapshot_due or not earlier)
 
     def add(self, number: int, increments: DataFrame) -> None:
         """Add amounts to those stored under the same key, as the given batch."""
@@ -120,3 +120,15 @@ class KeyedTable:
             if self.batches.notes(numbers[start])["snapshot"]:
                 return numbers[start:]
         return []
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The committed rows of a table of either kind, also while a job is writing to it."""
+    commits = BatchTable(spark, path, schema={})
+    numbers = commits.numbers()
+    if not numbers:
+        raise FileNotFoundError(f"no batch has been committed to {path}")
+    notes = commits.notes(numbers[-1])
+    if "key" in notes:
+        return KeyedTable(spark, path, notes["schema"], notes["key"]).read()
+    return BatchTable(spark, path, notes["schema"]).read()

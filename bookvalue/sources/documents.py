@@ -37,15 +37,18 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, pattern: str) -> list[list]:
-    """Name, time and size of each match: enough to notice that an input has been replaced."""
+    """Names, sizes and file times: enough to notice that an input has grown or been replaced.
+
+    Object stores give a folder no stable time, so that of its ``_SUCCESS`` file stands in.
+    """
     filesystem, _ = _locate(spark, pattern)
     return [
         [
             match.getPath().toString(),
-            match.getModificationTime(),
             filesystem.getContentSummary(match.getPath()).getLength(),
+            match.getModificationTime() if match.isFile() else None,
         ]
-        for match in _matches(spark, pattern)
+        for match in (*_matches(spark, pattern), *_matches(spark, f"{pattern}/_SUCCESS*"))
     ]
 
 

@@ -80,10 +80,13 @@ def track_portfolio(
     """Keep ``tier_figures``, the headline figures per credit tier, current.
 
     ``book`` holds every customer's current version. A batch adds its newer versions to the
-    figures and takes out the ones they replace, so the book is never summed again.
+    figures and takes out the ones they replace, so the book is never summed again. Every batch
+    publishes the figures of all tiers.
     """
     book = stored_book(spark, predictions, output, projection)
-    figures = KeyedTable(spark, f"{output}/tier_figures", _TIER_FIGURES, key=["credit_tier"])
+    figures = KeyedTable(
+        spark, f"{output}/tier_figures", _TIER_FIGURES, key=["credit_tier"], snapshot_every=1
+    )
     figures.add(0, _tier_contributions(book.read(before=1), sign=1))
 
     def process(number: int, batch: DataFrame) -> None:

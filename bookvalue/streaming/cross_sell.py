@@ -9,9 +9,8 @@ from bookvalue.assumptions import TERM_DEPOSIT, ProductValues
 from bookvalue.functions.numeric import or_zero
 from bookvalue.functions.periods import midnight, period_start
 from bookvalue.models.propensity import PropensityModel
-from bookvalue.operators.campaign import with_labels
+from bookvalue.operators.campaign import bought, with_labels
 from bookvalue.operators.offers import sale_values, with_offers
-from bookvalue.operators.profiling import bought
 from bookvalue.operators.score_updates import LATEST, latest_scores, merge_scores, starting_scores
 from bookvalue.sources import schemas
 from bookvalue.sources.batch_tables import BatchTable, KeyedTable

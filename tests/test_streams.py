@@ -54,7 +54,7 @@ def test_a_stored_log_is_replayed_whole_in_several_batches(spark, odd_tables, tm
 def test_each_update_is_valued_or_quarantined_once(spark, odd_tables, rough_ride, tmp_path):
     history = rough_ride(partial(accounts.value_updates, spark), "prediction_updates", "quarantine")
     assert_as_stated(history, "stream_clv_valuation", odd_tables)
-    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    quarantine = batch_tables.read_stored(spark, f"{tmp_path}/out/quarantine")
     updates = samples.odd_tables()["prediction_updates"]
     still_open = {(row["update_id"],) for row in updates if not row["is_closed"]}
     assert_same_rows(rows_of(history, "update_id") + rows_of(quarantine, "update_id"), still_open)
@@ -77,10 +77,11 @@ def test_nobody_is_alerted_twice(spark, odd_tables, rough_ride, tmp_path):
     assert alerts.where("warnings > 1").count() > 0
 
 
-def test_offers_are_refreshed_from_intact_state(spark, odd_tables, rough_ride):
+def test_offers_are_refreshed_from_intact_state(spark, odd_tables, rough_ride, tmp_path):
     job = partial(cross_sell.refresh_offers, spark, table_path(odd_tables, "propensity_scores"))
     offers = rough_ride(job, "propensity_updates", "offers")
     assert_as_stated(offers, "stream_offer_refresh", odd_tables)
+    assert_same_rows(batch_tables.read_stored(spark, f"{tmp_path}/out/offers"), offers)
 
 
 def test_each_contact_counts_once_in_its_own_week(spark, odd_tables, rough_ride):
