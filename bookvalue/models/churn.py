@@ -31,9 +31,10 @@ _ACCOUNT_FEATURES = (
 class ForestSettings:
     """How the forests are grown. There is one per fold, and it learns from the other folds."""
 
-    trees: int = 50
+    trees: int = 30
     depth: int = 7
     min_leaf_rows: int = 10
+    feature_share: float = 0.35
     folds: int = 3
     seed: int = DEFAULT_SEED
 
@@ -54,8 +55,10 @@ def predict_churn(accounts: DataFrame, settings: ForestSettings = ForestSettings
     )
     inputs = (*_ACCOUNT_FEATURES, *ENGINEERED_FEATURES, "_is_female")
     encoded = prepared.select("*", feature_vector(inputs, categories={}))
-    folds = [partial(_score_fold, encoded, fold, settings) for fold in range(settings.folds)]
-    scored = union_all(run_concurrently(accounts.sparkSession, folds))
+    labelled = encoded.where(F.isnotnull("label")).select("customer_id", "_fold", "label", FEATURES)
+    with cached_for_training(labelled, "customer_id", labelled.count()) as cached:
+        folds = [partial(_score_fold, encoded, cached, n, settings) for n in range(settings.folds)]
+        scored = union_all(run_concurrently(accounts.sparkSession, folds))
 
     chance = F.col("churn_probability")
     return scored.drop("_is_female", "_fold", FEATURES).withColumns(
@@ -66,25 +69,26 @@ def predict_churn(accounts: DataFrame, settings: ForestSettings = ForestSettings
     )
 
 
-def _score_fold(encoded: DataFrame, fold: int, settings: ForestSettings) -> DataFrame:
+def _score_fold(
+    encoded: DataFrame, labelled: DataFrame, fold: int, settings: ForestSettings
+) -> DataFrame:
+    """Score one fold with a forest of the others, or with their base rate if a label is absent."""
     in_fold = F.col("_fold") == fold
-    training = encoded.where(~in_fold & F.isnotnull("label"))
-    size, base_rate = training.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.5))).first()
-    if not size or base_rate in (0, 1):
-        return encoded.where(in_fold).withColumn("churn_probability", F.lit(base_rate))
+    own, training = encoded.where(in_fold), labelled.where(~in_fold)
+    base_rate = training.agg(F.avg("label")).first()[0]
+    if base_rate in (None, 0, 1):
+        return own.withColumn("churn_probability", F.coalesce(F.lit(base_rate), F.lit(0.5)))
 
-    training = training.select("customer_id", "label", FEATURES)
-    with cached_for_training(training, "customer_id", size) as cached:
-        forest = RandomForestClassifier(
-            featuresCol=FEATURES,
-            probabilityCol="_chances",
-            predictionCol="",
-            rawPredictionCol="",
-            numTrees=settings.trees,
-            maxDepth=settings.depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            seed=settings.seed,
-        ).fit(cached)
+    forest = RandomForestClassifier(
+        featuresCol=FEATURES,
+        probabilityCol="_chances",
+        predictionCol="",
+        rawPredictionCol="",
+        numTrees=settings.trees,
+        maxDepth=settings.depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        seed=settings.seed,
+    ).fit(training)
     chance = vector_to_array(F.col("_chances"))[1]
-    scored = forest.transform(encoded.where(in_fold))
-    return scored.withColumn("churn_probability", chance).drop("_chances")
+    return forest.transform(own).withColumn("churn_probability", chance).drop("_chances")

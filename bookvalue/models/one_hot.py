@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookvalue.models.features import FeatureSet
+from bookvalue.operators.joins import broadcast_if_small
 from bookvalue.operators.ordering import with_position
 
 
@@ -26,12 +27,12 @@ def learn_vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def encode(rows: DataFrame, features: FeatureSet, vocabulary: DataFrame) -> DataFrame:
     """Each labelled contact's ``hot_slots`` and ``numeric_features``.
 
-    A null or unseen category sets no slot. Pass the vocabulary as stored: Spark then knows its
-    size, and broadcasts it only if it is small.
+    A null or unseen category sets no slot.
     """
+    lookup = broadcast_if_small(vocabulary)
     slots = {name: f"{name}_slot" for name in features.categorical}
     for name, slot in slots.items():
-        entries = vocabulary.where(F.col("column_name") == name)
+        entries = lookup.where(F.col("column_name") == name)
         rows = rows.join(entries.select("value", "slot").toDF(name, slot), name, "left")
     found = F.array_remove(F.array(*(F.coalesce(slot, F.lit(-1)) for slot in slots.values())), -1)
     return rows.select(

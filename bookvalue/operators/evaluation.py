@@ -95,7 +95,7 @@ def ranking_quality(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def evaluate(judged: DataFrame, key: str) -> Evaluation:
     """Decile gains and metrics per product. Equal scores rank by ``key``."""
     spark = judged.sparkSession
-    levels = score_levels(judged, ["product"])
+    levels = materialize(score_levels(judged, ["product"]))
     reached = _positives_at_borders(judged, levels, key)
     cells = [(product.key, decile) for product in PRODUCTS for decile in DECILES]
     deciles = constant_table(spark, cells, product="string", decile="int")

@@ -148,7 +148,7 @@ def branch_call_lists(offers: DataFrame, branches: DataFrame) -> DataFrame:
     candidates = (
         offers.select("branch_id", "customer_id", offer)
         .where(F.isnotnull("next_best_offer"))
-        .join(capacities, "branch_id")
+        .join(broadcast_if_small(capacities), "branch_id")
     )
     cutoffs = cutoff_classes(candidates, "opportunity_value", "call_capacity", by=["branch_id"])
     lowest = F.col("cutoff_class")

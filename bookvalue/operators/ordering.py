@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bookvalue.functions.numeric import ColumnOrName, or_zero
+from bookvalue.functions.numeric import ColumnOrName, as_column, or_zero
 from bookvalue.operators.joins import broadcast_if_small, join_null_safe
 from bookvalue.sources.scratch import materialize
 
@@ -121,9 +121,13 @@ def first_rows(
     return rows.withColumn(name, position).where(F.col(name) <= count)
 
 
-def amount_class(amount: ColumnOrName) -> Column:
-    """A class that rises with the amount, in steps of about 1%. Doubles fill 142,000 at most."""
-    return F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * 100)
+def amount_class(amount: ColumnOrName, step: float = 0.01) -> Column:
+    """A class that rises with the amount, each about ``step`` wider than the one before.
+
+    The classes are few: at 1%, all 32-bit integers fill 4,300 and all doubles 142,000.
+    """
+    number = as_column(amount).cast("double")
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) / step)
 
 
 def cutoff_classes(rows: DataFrame, amount: str, quota: str, by: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookvalue.assumptions import PRODUCTS
+from bookvalue.operators.joins import broadcast_if_small
 
 # Per product, the column with a customer's newest update; null if there has been none.
 LATEST = {product: f"latest_{product.key}" for product in PRODUCTS}
@@ -26,10 +27,15 @@ def _fault() -> Column:
 
 def unusable_scores(updates: DataFrame, customers: DataFrame) -> DataFrame:
     """Updates that are unsound or concern none of the customers: once each, with a ``reason``."""
-    known = customers.select("customer_id", F.lit(True).alias("_known"))
-    reason = F.coalesce(_fault(), F.when(F.isnull("_known"), "unknown customer"))
-    judged = updates.join(known, "customer_id", "left").withColumn("reason", reason)
-    return judged.where(F.isnotnull("reason")).drop("_known").distinct()
+    strangers = (
+        updates.select("customer_id")
+        .distinct()
+        .join(customers, "customer_id", "left_anti")
+        .withColumn("reason", F.lit("unknown customer"))
+    )
+    judged = updates.join(broadcast_if_small(strangers), "customer_id", "left")
+    judged = judged.withColumn("reason", F.coalesce(_fault(), "reason"))
+    return judged.where(F.isnotnull("reason")).distinct()
 
 
 def latest_scores(updates: DataFrame) -> DataFrame:

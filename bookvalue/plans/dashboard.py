@@ -1,10 +1,8 @@
 """Jobs that store the data behind the portfolio dashboard. A rerun replaces their output."""
 
-from collections import ChainMap
-from collections.abc import Callable, Iterable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookvalue.assumptions import Projection
@@ -29,36 +27,14 @@ def refresh_dashboard(
     Writes one table ``<panel>.parquet`` per panel, with a ``view_id`` column.
     """
     stored_book, saved_views = read_book(spark, book), read_table(spark, views, VIEWS)
-    return store_panels(stored_book, saved_views, output, projection)["headline"]
+    return store_panels(stored_book, saved_views, output, projection)
 
 
 def store_panels(
     book: DataFrame, views: DataFrame, output: str, projection: Projection = Projection()
-) -> dict[str, DataFrame]:
+) -> DataFrame:
     """Write all panels for all views. The number of passes does not grow with the views."""
     viewed = book_per_view(book, views)
-    aggregates = {
-        "headline": panels.headline(),
-        "tiers": panels.value_tiers(),
-        "group_comparison": panels.group_comparison(),
-        "bridge": panels.value_bridge(projection),
-        "drivers": panels.value_drivers(),
-        "yearly_projection": panels.yearly_projection(projection),
-    }
-
-    def store(name: str, build: Callable[[], DataFrame]) -> dict[str, DataFrame]:
-        return {name: write_table(build(), f"{output}/{name}.parquet")}
-
-    def store_aggregates() -> dict[str, DataFrame]:
-        together = materialize(_in_one_pass(viewed, views, record(**aggregates)))
-        return side_by_side(
-            partial(store, name, partial(together.select, "view_id", F.inline(f"panels.{name}")))
-            for name in aggregates
-        )
-
-    def side_by_side(writes: Iterable[Callable[[], dict]]) -> dict[str, DataFrame]:
-        return dict(ChainMap(*run_concurrently(book.sparkSession, writes)))
-
     builders = {
         "pareto_curve": lambda: portfolio.pareto_curve(viewed, _VIEW),
         "scatter_points": lambda: portfolio.scatter_sample(viewed, _VIEW),
@@ -67,15 +43,39 @@ def store_panels(
         "segment_values": lambda: portfolio.segment_values(viewed, _VIEW),
         "priority_list": lambda: priority_lists(book, views),
     }
-    return side_by_side([store_aggregates, *(partial(store, *entry) for entry in builders.items())])
 
+    def store(name: str) -> DataFrame:
+        return write_table(builders[name](), f"{output}/{name}.parquet")
+
+    shared_scan = partial(_store_aggregate_panels, viewed, views, output, projection)
+    writes = [shared_scan, *(partial(store, name) for name in builders)]
+    headline, *_ = run_concurrently(book.sparkSession, writes)
+    return headline
+
+
+def _store_aggregate_panels(
+    viewed: DataFrame, views: DataFrame, output: str, projection: Projection
+) -> DataFrame:
+    """Fill six panels in one pass. A view that matches nobody gets those of an empty book."""
+    aggregates = {
+        "headline": panels.headline(),
+        "tiers": panels.value_tiers(),
+        "group_comparison": panels.group_comparison(),
+        "bridge": panels.value_bridge(projection),
+        "drivers": panels.value_drivers(),
+        "yearly_projection": panels.yearly_projection(projection),
+    }
+    together = record(**aggregates).alias("panels")
+    filled = views.select(_VIEW).join(viewed.groupBy(_VIEW).agg(together), _VIEW, "left")
+    empty = viewed.limit(0).agg(together).scalar()
+    per_view = materialize(filled.withColumn("panels", F.coalesce("panels", empty)))
+
+    def store(name: str) -> DataFrame:
+        rows = per_view.select(*_VIEW, F.inline(f"panels.{name}"))
+        return write_table(rows, f"{output}/{name}.parquet")
 
-def _in_one_pass(viewed: DataFrame, views: DataFrame, aggregates: Column) -> DataFrame:
-    """One row of ``panels`` per view. A view that matches nobody gets those of an empty book."""
-    filled = viewed.groupBy("view_id").agg(aggregates.alias("panels"))
-    empty = viewed.limit(0).agg(aggregates).scalar()
-    every_view = views.select("view_id").join(filled, "view_id", "left")
-    return every_view.withColumn("panels", F.coalesce("panels", empty))
+    headline, *_ = run_concurrently(views.sparkSession, [partial(store, n) for n in aggregates])
+    return headline
 
 
 def build_facet_lookup(spark: SparkSession, book: str, output: str) -> DataFrame:

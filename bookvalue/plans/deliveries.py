@@ -126,7 +126,7 @@ def update_book(
     def merge(name: str, delivery: DataFrame) -> None:
         latest = book_updates.latest_updates(delivery, projection)
         changes = book_updates.book_changes(latest, book.lookup(delivery))
-        _commit(book, changes, book_updates.unusable_updates(delivery), output, name)
+        _commit(book, changes, partial(book_updates.unusable_updates, delivery), output, name)
 
     for_each_delivery(log, "month", output, merge)
     return book.read().where(~F.col("is_closed")).drop("is_closed")
@@ -152,7 +152,8 @@ def update_offers(
     def merge(name: str, delivery: DataFrame) -> None:
         concerned = materialize(table.lookup(delivery))
         changes = score_updates.merge_scores(concerned, score_updates.latest_scores(delivery))
-        _commit(table, changes, score_updates.unusable_scores(delivery, concerned), output, name)
+        unusable = partial(score_updates.unusable_scores, delivery, concerned)
+        _commit(table, changes, unusable, output, name)
 
     def rank_before() -> DataFrame:
         offers = with_offers(table.read(before=1), values)
@@ -170,10 +171,11 @@ def update_offers(
 
 
 def _commit(
-    table: KeyedTable, changes: DataFrame, unusable: DataFrame, output: str, delivery: str
+    table: KeyedTable, changes: DataFrame, unusable: Callable[[], DataFrame], output: str, name: str
 ) -> None:
+    """Store one delivery's changes and, at the same time, quarantine its unusable records."""
     writes = [
-        partial(table.upsert, table.batches.next_number(), changes),
-        partial(write_table, unusable, f"{output}/quarantine/delivery={delivery}"),
+        lambda: table.upsert(table.batches.next_number(), changes),
+        lambda: write_table(unusable(), f"{output}/quarantine/delivery={name}"),
     ]
     run_concurrently(changes.sparkSession, writes)

@@ -20,7 +20,6 @@ from bookvalue.sources.tables import read_table, write_csv, write_table
 
 _LOG = logging.getLogger(__name__)
 
-ENRICHED_ACCOUNTS = "enriched_accounts.csv"
 CHURN_PREDICTIONS = "predictions.parquet"
 BOOK_TABLE = "book.parquet"
 
@@ -33,12 +32,9 @@ def enrich_accounts(
     Writes ``enriched_accounts.csv``, with all input columns.
     """
     enriched = valuation.enrich_accounts(read_table(spark, accounts, ACCOUNTS), seed)
-    write_csv(enriched, f"{output}/{ENRICHED_ACCOUNTS}")
-    return read_enriched_accounts(spark, output)
-
-
-def read_enriched_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, f"{folder}/{ENRICHED_ACCOUNTS}", ACCOUNTS | ECONOMICS, multi_line=True)
+    path = f"{output}/enriched_accounts.csv"
+    write_csv(enriched, path)
+    return read_table(spark, path, ACCOUNTS | ECONOMICS, multi_line=True)
 
 
 def score_churn(
@@ -80,23 +76,18 @@ def build_book(
     prediction, ``rejected.parquet``.
     """
     scored = read_predictions(spark, predictions, seed=seed)
-    rejected = valuation.rejected_predictions(scored)
+    book = valuation.value_book(scored, projection)
     writes = [
-        partial(store_book, valuation.value_book(scored, projection), output, projection),
-        partial(write_table, rejected, f"{output}/rejected.parquet"),
+        partial(write_table, book, f"{output}/{BOOK_TABLE}"),
+        partial(write_csv, book, f"{output}/book.csv"),
+        partial(write_summary, book, output, projection),
+        partial(write_table, valuation.rejected_predictions(scored), f"{output}/rejected.parquet"),
     ]
     return run_concurrently(spark, writes)[0]
 
 
-def store_book(book: DataFrame, output: str, projection: Projection) -> DataFrame:
-    """Write the book as a table, and derive its text export and its summary from that table."""
-    spark = book.sparkSession
-    stored = write_table(book, f"{output}/{BOOK_TABLE}")
-
-    def report() -> None:
-        summary = book_summary(stored).first().asDict()
-        write_document(spark, f"{output}/summary.json", asdict(projection) | summary)
-        _LOG.info("valued the book: %s", summary)
-
-    run_concurrently(spark, [report, partial(write_csv, stored, f"{output}/book.csv")])
-    return stored
+def write_summary(book: DataFrame, output: str, projection: Projection) -> None:
+    """Report the book's totals, and the assumptions behind them, in ``summary.json``."""
+    summary = book_summary(book).first().asDict()
+    write_document(book.sparkSession, f"{output}/summary.json", asdict(projection) | summary)
+    _LOG.info("valued the book: %s", summary)

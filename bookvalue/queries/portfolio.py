@@ -21,7 +21,7 @@ EXPLORER_REQUESTS = (
 def portfolio_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of every saved view, after storing all of the views' panels."""
     book, views = valued_book(spark, data_dir), load(spark, data_dir, "portfolio_views")
-    return dashboard.store_panels(book, views, scratch_path(spark, "dashboard"))["headline"]
+    return dashboard.store_panels(book, views, scratch_path(spark, "dashboard"))
 
 
 def portfolio_headline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookvalue.sources.documents import exists
@@ -35,14 +35,25 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     respelt = {name: name.lower() for name in rows.columns if name.lower() in schema}
     rows = rows.withColumnsRenamed(respelt)
     require_columns(rows, schema)
-    casts = {}
-    for name, found in rows.dtypes:
-        if schema.get(name, found) != found:
-            value = F.nullif(name, F.lit("")) if found == "string" else F.col(name)
-            casts[name] = value.cast(schema[name])
+    casts = {
+        name: _converted(name, found, schema[name])
+        for name, found in rows.dtypes
+        if schema.get(name, found) != found
+    }
     return rows.withColumns(casts) if casts else rows
 
 
+def _converted(name: str, found: str, wanted: str) -> Column:
+    value = F.col(name)
+    if found == "string":
+        if wanted in ("int", "bigint"):
+            # Dataframe tools write a whole number as 3.0 when its column has gaps.
+            whole = F.left(value, F.length(value) - 2)
+            value = F.when(value.endswith(".0"), whole).otherwise(value)
+        value = F.when(F.col(name) != "", value)
+    return value.cast(wanted)
+
+
 def holds_csv(spark: SparkSession, path: str) -> bool:
     """Whether the path is a ``.csv`` file or a folder of them."""
     return path.endswith((".csv", ".csv.gz")) or exists(spark, f"{path}/*.{{csv,csv.gz}}")

@@ -88,6 +88,7 @@ def test_an_edited_book_is_read_leniently(spark, tmp_path):
 
 def test_comma_separated_columns_are_found_by_name(spark, tmp_path):
     header = ",".join(["country", *reversed(ACCOUNTS)])
-    path = deliver(tmp_path / "accounts.csv", header, "Spain,1,9.5,0,1,2,NaN,3,40,Male,,0042")
+    path = deliver(tmp_path / "accounts.csv", header, 'Spain,1,9.5,0,1,2,NaN,"",40.0,Male,,0042')
     row = read_table(spark, path, ACCOUNTS).first()
     assert (row.customer_id, row.credit_score, row.age, row.country) == ("0042", None, 40, "Spain")
+    assert row.tenure is None
