@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from bookvalue.functions.numeric import or_zero
 from bookvalue.sources.batch_tables import BatchTable
-from bookvalue.sources.documents import count_matches
+from bookvalue.sources.documents import count_matches, exists
 from bookvalue.sources.schemas import Schema, ddl
 from bookvalue.sources.scratch import scratch_path
+from bookvalue.sources.tables import require_columns
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,9 @@ class Feed:
     poll_seconds: int | None = None
 
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
+        """The stream. A missing column would read as null, so files already there are checked."""
+        if exists(spark, f"{self.landing}/*.parquet"):
+            require_columns(spark.read.parquet(self.landing), schema)
         reader = spark.readStream.schema(ddl(schema))
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.landing)
 

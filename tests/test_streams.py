@@ -12,7 +12,7 @@ from bookvalue.operators.campaign import with_labels
 from bookvalue.plans.training import train_models
 from bookvalue.sources import batch_tables
 from bookvalue.sources.schemas import TABLES
-from bookvalue.sources.tables import table_path
+from bookvalue.sources.tables import MissingColumnsError, table_path
 from bookvalue.streaming import accounts, cross_sell
 from bookvalue.streaming.feed import Feed, replay
 from tests import samples
@@ -51,6 +51,12 @@ def test_a_stored_log_is_replayed_whole_in_several_batches(spark, odd_tables, tm
     assert replay(spark, feed.landing) == feed
 
 
+def test_a_feed_of_the_wrong_records_is_refused(spark, tmp_path):
+    samples.write(tmp_path / "landing" / "0.parquet", TABLES["branches"], samples.BRANCHES)
+    with pytest.raises(MissingColumnsError, match="contact_id"):
+        cross_sell.track_uptake(spark, Feed(str(tmp_path / "landing")), str(tmp_path / "out"))
+
+
 def test_each_update_is_valued_or_quarantined_once(spark, odd_tables, rough_ride, tmp_path):
     history = rough_ride(partial(accounts.value_updates, spark), "prediction_updates", "quarantine")
     assert_as_stated(history, "stream_clv_valuation", odd_tables)
