@@ -1,5 +1,6 @@
 """The churn classifier: random forests that never score an account they learnt from."""
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,6 +16,8 @@ from bookvalue.operators.account_features import ENGINEERED_FEATURES
 from bookvalue.operators.joins import union_all
 from bookvalue.session import run_concurrently
 
+_LOG = logging.getLogger(__name__)
+
 _ACCOUNT_FEATURES = (
     "credit_score",
     "age",
@@ -77,6 +80,7 @@ def _score_fold(
     own, training = encoded.where(in_fold), labelled.where(~in_fold)
     base_rate = training.agg(F.avg("label")).first()[0]
     if base_rate in (None, 0, 1):
+        _LOG.warning("too few labels for the forest of fold %d; using the base rate", fold)
         return own.withColumn("churn_probability", F.coalesce(F.lit(base_rate), F.lit(0.5)))
 
     forest = RandomForestClassifier(

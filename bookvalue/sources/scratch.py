@@ -38,4 +38,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, and continue from a reliable checkpoint of them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities. With their old ones, Spark can fail to join the
+    # checkpoint back to the rows that it was made from.
+    return rows.toDF(*rows.columns).checkpoint()

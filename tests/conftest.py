@@ -55,6 +55,13 @@ def odd_tables(tmp_path_factory) -> str:
     return samples.write_folder(tmp_path_factory.mktemp("odd"), samples.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def tiny_tables(tmp_path_factory) -> str:
+    """Fewer rows than there are deciles, bins or folds."""
+    tables = {name: rows[:3] for name, rows in samples.odd_tables().items()}
+    return samples.write_folder(tmp_path_factory.mktemp("tiny"), tables)
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     """No customers at all, but the usual branches and saved views."""

@@ -56,6 +56,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_path(spark, "anything")
 
 
+def test_a_checkpoint_joins_back_to_its_source_without_adaptive_execution(spark, odd_tables):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    lists = named_queries()["branch_call_lists"](session, odd_tables)
+    assert_as_stated(lists, "branch_call_lists", odd_tables)
+
+
 def test_a_cluster_may_not_fall_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         local_folder("yarn")
