@@ -100,7 +100,8 @@ def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def from_binary(column: pa.Array | pa.ChunkedArray, dtype: type | str) -> tuple[np.ndarray, ...]:
     """The values and bounds that :func:`binary_column` was given."""
-    column = pa.chunked_array(column).cast(pa.large_binary()).combine_chunks()
+    column = column.cast(pa.large_binary())
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     if not len(column):
         return np.empty(0, dtype), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()

@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookvalue.llm import language, main_text, mixing, quality
+from bookvalue.llm import (
+    cross_entropy,
+    decontamination,
+    language,
+    main_text,
+    mixing,
+    near_duplicates,
+    passages,
+    quality,
+    repeated_bytes,
+    spans,
+)
 from bookvalue.sources.tables import table_path
 
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
@@ -48,3 +59,45 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return main_text.extract_main_text(read(spark, data_dir, "pages"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies."""
+    return near_duplicates.near_duplicate_classes(read(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's passages that repeat earlier ones, and its text without them."""
+    return passages.repeated_passages(read(spark, data_dir))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is quoted from the benchmark, and from which items."""
+    found = decontamination.contamination(read(spark, data_dir), read(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+        "longest_match",
+        "longest_match_start",
+    )
+
+
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier 100-byte strings, and a digest of the rest."""
+    return repeated_bytes.repeated_bytes(read(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        spans.covered(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better a model of the trusted documents predicts each one than a model of all."""
+    targets = trusted_ids(spark, data_dir)
+    return cross_entropy.cross_entropy_difference(read(spark, data_dir), targets)
