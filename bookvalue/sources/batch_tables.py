@@ -4,22 +4,30 @@ A batch is a folder ``batch=<number>`` that counts once its commit document is t
 stops while writing leaves a folder that readers ignore and that its next run writes anew.
 Committed batches never change, so a repeated batch sees the same history as its first attempt.
 A table has one writer at a time.
+
+Tables that every batch must consult are kept in parts, by key bucket or by week. A commit lists the
+folders that make up each part, so a batch reads one document and the parts that it touches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bookvalue.functions.periods import period_start
 from bookvalue.functions.records import constant_table
 from bookvalue.sources.documents import exists, matching_paths, read_document, write_document
 from bookvalue.sources.schemas import Schema, ddl
 from bookvalue.sources.tables import write_table
 
 BATCH = "batch"
+PART = "part"
 _COMMIT = "_commit.json"
 
+# For each part, the batches that hold its rows.
+_Contents = dict[int, list[int]]
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -39,35 +47,95 @@ class BatchTable:
     def next_number(self) -> int:
         return max(self.numbers(), default=-1) + 1
 
-    def notes(self, number: int) -> dict:
-        """What was noted when the batch was committed."""
-        return read_document(self.spark, f"{self._folder(number)}/{_COMMIT}")
+    def is_committed(self, number: int) -> bool:
+        return exists(self.spark, f"{self.folder(number)}/{_COMMIT}")
+
+    def last_notes(self, before: int | None = None) -> dict:
+        """The notes of the last commit, or of the last before a given batch; empty if none."""
+        follows_on = before is not None and self.is_committed(before - 1)
+        numbers = [before - 1] if follows_on else self.numbers(before)
+        return read_document(self.spark, f"{self.folder(numbers[-1])}/{_COMMIT}") if numbers else {}
 
-    def append(self, number: int, rows: DataFrame, **notes: object) -> None:
+    def append(self, number: int, rows: DataFrame) -> None:
         """Store the rows as the given batch, unless that batch is committed already."""
-        folder = self._folder(number)
-        if not exists(self.spark, f"{folder}/{_COMMIT}"):
-            write_table(rows.select(*self.schema), folder, self.partition_by)
-            write_document(self.spark, f"{folder}/{_COMMIT}", {"schema": self.schema, **notes})
+        if not self.is_committed(number):
+            write_table(rows.select(*self.schema), self.folder(number), self.partition_by)
+            self.commit(number)
+
+    def commit(self, number: int, **notes: object) -> None:
+        document = {"schema": self.schema, **notes}
+        write_document(self.spark, f"{self.folder(number)}/{_COMMIT}", document)
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of all committed batches or of the given ones, with their ``batch``."""
         numbers = self.numbers() if numbers is None else numbers
+        return self.read_folders([self.folder(number) for number in numbers])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
         schema = {**self.schema, BATCH: "bigint"}
-        if not numbers:
+        if not folders:
             return constant_table(self.spark, [], **schema).limit(0)
         reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, numbers)).select(*schema)
+        return reader.parquet(*folders).select(*schema)
 
-    def _folder(self, number: int) -> str:
+    def folder(self, number: int) -> str:
         return f"{self.path}/{BATCH}={number}"
 
 
+@dataclass(frozen=True)
+class _Parts:
+    """Batches that are split into parts. A part in ``compact_at`` batches is merged into one."""
+
+    batches: BatchTable
+    part: Column
+    compact_at: int
+
+    def contents(self, before: int | None) -> _Contents:
+        return dict(self.batches.last_notes(before).get("contents", ()))
+
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        return rows.agg(F.collect_set(self.part)).first()[0]
+
+    def written_by(self, number: int) -> list[int]:
+        folders = matching_paths(self.batches.spark, f"{self.batches.folder(number)}/{PART}=*")
+        return [int(folder.rpartition("=")[2]) for folder in folders]
+
+    def read(self, contents: _Contents, parts: Iterable[int] | None = None) -> DataFrame:
+        return self.batches.read_folders(
+            [
+                f"{self.batches.folder(number)}/{PART}={part}"
+                for part in (contents if parts is None else parts)
+                for number in contents.get(part, ())
+            ]
+        )
+
+    def write(
+        self,
+        number: int,
+        rows: DataFrame,
+        earlier: _Contents,
+        merge: Callable[[DataFrame], DataFrame],
+        **notes: object,
+    ) -> None:
+        """Commit the rows on top of ``earlier``; ``merge`` adds those of the parts that are due."""
+        if self.batches.is_committed(number):
+            return
+        due = {part: own for part, own in earlier.items() if len(own) >= self.compact_at}
+        stored = (merge(self.read(due)) if due else rows).select(*self.batches.schema)
+        writer = stored.withColumn(PART, self.part).hint("rebalance", PART).write
+        writer.option("partitionOverwriteMode", "static")
+        writer.parquet(self.batches.folder(number), mode="overwrite", partitionBy=PART)
+        contents = {part: own for part, own in earlier.items() if part not in due}
+        contents |= {part: [*contents.get(part, ()), number] for part in self.written_by(number)}
+        self.batches.commit(number, contents=sorted(contents.items()), **notes)
+
+
 class KeyedTable:
     """A table with one row per non-null key, in which the row written last counts.
 
-    An upsert writes only the rows that change. After ``snapshot_every`` batches it writes the
-    whole table instead, so reading never takes more than that many.
+    An upsert writes only the rows that change, and a lookup reads only the buckets of its keys. A
+    bucket that is spread over ``snapshot_every`` batches is written anew. The number of buckets is
+    fixed by the first batch, and defaults to the session's shuffle partitions.
     """
 
     def __init__(
@@ -77,19 +145,23 @@ class KeyedTable:
         schema: Schema,
         key: Sequence[str],
         snapshot_every: int = 16,
+        buckets: int | None = None,
     ) -> None:
         self.batches = BatchTable(spark, path, schema)
         self.key = list(key)
-        self.snapshot_every = snapshot_every
+        wanted = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = self.batches.last_notes().get("buckets", wanted)
+        hashed = F.xxhash64(*(F.col(name).cast(schema[name]) for name in key))
+        self.bucket = F.pmod(hashed, F.lit(self.buckets)).cast("int")
+        self._parts = _Parts(self.batches, self.bucket, snapshot_every)
 
     def upsert(self, number: int, rows: DataFrame) -> None:
         """Insert or replace rows, at most one per key, as the given batch."""
-        earlier = self._since_snapshot(before=number)
-        snapshot_due = len(earlier) >= self.snapshot_every
-        if snapshot_due:
-            kept = self.read(before=number).join(rows, self.key, "left_anti")
-            rows = kept.unionByName(rows.select(kept.columns))
-        self.batches.append(number, rows, key=self.key, snapshot=snapshot_due or not earlier)
+        self._write(number, rows, self._parts.contents(before=number))
+
+    def replace(self, number: int, rows: DataFrame) -> None:
+        """Make these rows the whole table, as the given batch."""
+        self._write(number, rows, {})
 
     def add(self, number: int, increments: DataFrame) -> None:
         """Add amounts to those stored under the same key, as the given batch."""
@@ -98,37 +170,96 @@ class KeyedTable:
         both = increments.unionByName(self.lookup(increments, before=number))
         self.upsert(number, both.groupBy(self.key).agg(*sums))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before the given batch."""
-        numbers = self._since_snapshot(before)
-        snapshot, changes = self.batches.read(numbers[:1]), self.batches.read(numbers[1:])
+    def buckets_written_by(self, number: int) -> list[int]:
+        return self._parts.written_by(number)
+
+    def read(self, before: int | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The table or some of its buckets, now or as it was before the given batch."""
+        contents = self._parts.contents(before).items()
+        snapshot = self._parts.read({part: own[:1] for part, own in contents}, buckets)
+        changes = self._parts.read({part: own[1:] for part, own in contents}, buckets)
         kept = snapshot.join(changes, self.key, "left_anti").select(*self.batches.schema)
         return kept.unionByName(self._newest(changes))
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """Like :meth:`read`, but only the rows whose key occurs in ``keys``."""
-        versions = self.batches.read(self._since_snapshot(before))
+        versions = self._parts.read(self._parts.contents(before), self._parts.touched_by(keys))
         return self._newest(versions.join(keys.select(self.key).distinct(), self.key, "left_semi"))
 
+    def _write(self, number: int, rows: DataFrame, earlier: _Contents) -> None:
+        def merge(versions: DataFrame) -> DataFrame:
+            kept = self._newest(versions).join(rows, self.key, "left_anti")
+            return kept.unionByName(rows.select(kept.columns))
+
+        self._parts.write(number, rows, earlier, merge, key=self.key, buckets=self.buckets)
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(BATCH)))
         return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", BATCH)
 
-    def _since_snapshot(self, before: int | None) -> list[int]:
-        numbers = self.batches.numbers(before)
-        for start in reversed(range(len(numbers))):
-            if self.batches.notes(numbers[start])["snapshot"]:
-                return numbers[start:]
-        return []
+
+class HistoryTable:
+    """An append-only table that takes each record once, however late a copy of it arrives.
+
+    A copy has its original's ``key`` and non-null ``time``. The table is kept by the UTC week of
+    that time, so a batch is compared only with the weeks that it has records of.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        key: str,
+        time: str,
+        compact_at: int = 16,
+    ) -> None:
+        self.batches = BatchTable(spark, path, {**schema, "added_in": "bigint"})
+        self.columns, self.key, self.time = list(schema), key, time
+        self._parts = _Parts(self.batches, F.unix_date(period_start(time, "week")), compact_at)
+
+    def unseen(self, records: DataFrame, before: int) -> DataFrame:
+        """Once each, the records that no batch before the given one has added.
+
+        Unlike a streaming ``dropDuplicates``, this drops copies before the shuffle, so a flood of
+        one record does not land on one task.
+        """
+        fresh, contents = records.distinct(), self._parts.contents(before)
+        if not contents:
+            return fresh
+        seen = self._parts.read(contents, self._parts.touched_by(records))
+        return fresh.join(seen, self.key, "left_anti")
+
+    def append(self, number: int, rows: DataFrame) -> None:
+        """Store :meth:`unseen` rows as the given batch, unless that batch is committed already."""
+        added = rows.select(*self.columns, F.lit(number).cast("bigint").alias("added_in"))
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return added.unionByName(stored.drop(BATCH))
+
+        earlier = self._parts.contents(before=number)
+        self._parts.write(number, added, earlier, merge, key=self.key, time=self.time)
+
+    def added_by(self, number: int) -> DataFrame:
+        return self.batches.read([number]).where(F.col("added_in") == number).drop("added_in")
+
+    def read(self) -> DataFrame:
+        """All records, each with the ``batch`` that added it."""
+        stored = self._parts.read(self._parts.contents(before=None))
+        return stored.drop(BATCH).withColumnRenamed("added_in", BATCH)
+
+
+def holds_batches(spark: SparkSession, path: str) -> bool:
+    return bool(BatchTable(spark, path, schema={}).numbers())
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The committed rows of a table of either kind, also while a job is writing to it."""
-    commits = BatchTable(spark, path, schema={})
-    numbers = commits.numbers()
-    if not numbers:
+    """The committed rows of a table of any kind, also while a job is writing to it."""
+    notes = BatchTable(spark, path, schema={}).last_notes()
+    if not notes:
         raise FileNotFoundError(f"no batch has been committed to {path}")
-    notes = commits.notes(numbers[-1])
+    if "time" in notes:
+        return HistoryTable(spark, path, notes["schema"], notes["key"], notes["time"]).read()
     if "key" in notes:
         return KeyedTable(spark, path, notes["schema"], notes["key"]).read()
     return BatchTable(spark, path, notes["schema"]).read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookvalue.assumptions import Projection
+from bookvalue.functions.numeric import money_sum
 from bookvalue.operators import valuation
 from bookvalue.operators.book_updates import book_changes, latest_updates
 from bookvalue.operators.customer_lists import HIGH_CHURN, HIGH_VALUE
@@ -14,24 +15,23 @@ from bookvalue.operators.portfolio import MISSING_LABEL
 from bookvalue.plans.deliveries import stored_book
 from bookvalue.plans.inputs import read_predictions
 from bookvalue.session import run_concurrently
-from bookvalue.sources.batch_tables import BatchTable, KeyedTable
-from bookvalue.sources.schemas import ECONOMICS, LIFETIME_VALUE, PREDICTION_UPDATES, subset
-from bookvalue.sources.scratch import materialize
-from bookvalue.streaming.feed import Feed, unseen
+from bookvalue.sources.batch_tables import HistoryTable, KeyedTable
+from bookvalue.sources.schemas import ECONOMICS, LIFETIME_VALUE, PREDICTION_UPDATES, Schema, subset
+from bookvalue.streaming.feed import Feed
 
 _UPDATE = subset(PREDICTION_UPDATES, "update_id", "customer_id", "scored_at")
 _VALUATIONS = {**_UPDATE, **ECONOMICS, **LIFETIME_VALUE}
+_REFUSALS = {**PREDICTION_UPDATES, "reason": "string"}
 
-# Decimals, so that taking a customer out of a total leaves no trace of them.
-_EXACT = "decimal(38, 12)"
 _TIER_FIGURES = {
     "credit_tier": "string",
     "customers": "bigint",
-    "total_clv": _EXACT,
+    "total_clv": "double",
     "predicted_churn": "bigint",
     "negative_accounts": "bigint",
-    "value_at_risk": _EXACT,
+    "value_at_risk": "double",
 }
+_BUCKET_FIGURES = {"bucket": "int", **_TIER_FIGURES}
 
 _WATCHED = {"customer_id": "string", "book_clv": "double"}
 _WARNINGS = {**_UPDATE, "churn_probability": "double"}
@@ -45,6 +45,10 @@ _ALERTS = {
 }
 
 
+def _update_history(spark: SparkSession, path: str, schema: Schema) -> HistoryTable:
+    return HistoryTable(spark, path, schema, key="update_id", time="scored_at")
+
+
 def value_updates(
     spark: SparkSession, feed: Feed, output: str, projection: Projection = Projection()
 ) -> DataFrame:
@@ -52,13 +56,12 @@ def value_updates(
 
     Open accounts without a usable prediction go to ``quarantine``.
     """
-    history = BatchTable(spark, f"{output}/valuations", _VALUATIONS)
-    refused = BatchTable(spark, f"{output}/quarantine", {**PREDICTION_UPDATES, "reason": "string"})
+    history = _update_history(spark, f"{output}/valuations", _VALUATIONS)
+    refused = _update_history(spark, f"{output}/quarantine", _REFUSALS)
 
     def process(number: int, batch: DataFrame) -> None:
-        def append_new(table: BatchTable, rows: DataFrame) -> None:
-            narrow = rows.select(*table.schema)
-            table.append(number, unseen(narrow, table, number, "update_id", "scored_at"))
+        def append_new(table: HistoryTable, rows: DataFrame) -> None:
+            table.append(number, table.unseen(rows.select(table.columns), before=number))
 
         writes = [
             partial(append_new, history, valuation.value_book(batch, projection)),
@@ -79,44 +82,45 @@ def track_portfolio(
 ) -> DataFrame:
     """Keep ``tier_figures``, the headline figures per credit tier, current.
 
-    ``book`` holds every customer's current version. A batch adds its newer versions to the
-    figures and takes out the ones they replace, so the book is never summed again. Every batch
-    publishes the figures of all tiers.
+    ``book`` holds every customer's current version, and ``bucket_figures`` the sums of each of its
+    buckets. A batch sums anew the buckets that it has changed, so a replaced version leaves no
+    rounding error behind, however large it was. Every batch publishes the figures of all tiers.
     """
     book = stored_book(spark, predictions, output, projection)
-    figures = KeyedTable(
-        spark, f"{output}/tier_figures", _TIER_FIGURES, key=["credit_tier"], snapshot_every=1
-    )
-    figures.add(0, _tier_contributions(book.read(before=1), sign=1))
+    keys = ["bucket", "credit_tier"]
+    sums = KeyedTable(spark, f"{output}/bucket_figures", _BUCKET_FIGURES, keys, buckets=1)
+    figures = KeyedTable(spark, f"{output}/tier_figures", _TIER_FIGURES, keys[1:], buckets=1)
+
+    def publish(number: int) -> None:
+        changed = book.buckets_written_by(number)
+        accounts = book.read(before=number + 1, buckets=changed).withColumn("bucket", book.bucket)
+        unchanged = sums.read(before=number).where(~F.col("bucket").isin(changed))
+        sums.replace(number, unchanged.unionByName(_bucket_figures(accounts)))
+        totals = [F.sum(name).alias(name) for name in _TIER_FIGURES if name not in keys]
+        figures.replace(number, sums.read(before=number + 1).groupBy("credit_tier").agg(*totals))
 
     def process(number: int, batch: DataFrame) -> None:
         stored = book.lookup(batch, before=number)
-        changes = materialize(book_changes(latest_updates(batch, projection), stored))
-        added = _tier_contributions(changes, sign=1)
-        removed = _tier_contributions(changes.select("replaced.*"), sign=-1)
-        writes = [
-            partial(book.upsert, number, changes),
-            partial(figures.add, number, added.union(removed)),
-        ]
-        run_concurrently(batch.sparkSession, writes)
+        book.upsert(number, book_changes(latest_updates(batch, projection), stored))
+        publish(number)
 
+    publish(0)
     feed.run(feed.read(spark, PREDICTION_UPDATES), output, process)
-    amounts = {name: F.col(name).cast("double") for name in ("total_clv", "value_at_risk")}
-    return figures.read().where(F.col("customers") > 0).withColumns(amounts)
-
-
-def _tier_contributions(accounts: DataFrame, sign: int) -> DataFrame:
-    """What each open account adds to its tier's figures, or with ``sign`` -1 takes from them."""
-    amounts = {
-        "customers": F.lit(1),
-        "total_clv": customer_value(),
-        "predicted_churn": valuation.predicted_to_leave().cast("int"),
-        "negative_accounts": (customer_value() < 0).cast("int"),
-        "value_at_risk": value_at_risk(),
-    }
-    return accounts.where(~F.col("is_closed")).select(
-        F.coalesce("credit_tier", F.lit(MISSING_LABEL)).alias("credit_tier"),
-        *((sign * value).cast(_TIER_FIGURES[name]).alias(name) for name, value in amounts.items()),
+    return figures.read()
+
+
+def _bucket_figures(accounts: DataFrame) -> DataFrame:
+    tier = F.coalesce("credit_tier", F.lit(MISSING_LABEL)).alias("credit_tier")
+    return (
+        accounts.where(~F.col("is_closed"))
+        .groupBy("bucket", tier)
+        .agg(
+            F.count("*").alias("customers"),
+            money_sum(customer_value()).alias("total_clv"),
+            F.count_if(valuation.predicted_to_leave()).alias("predicted_churn"),
+            F.count_if(customer_value() < 0).alias("negative_accounts"),
+            F.sum(value_at_risk()).alias("value_at_risk"),
+        )
     )
 
 
@@ -133,17 +137,17 @@ def raise_retention_alerts(
     so whoever notifies the retention team can pick each alert up exactly once.
     """
     chance = F.col("churn_probability")
-    watched = BatchTable(spark, f"{output}/watched", _WATCHED)
-    if not watched.numbers():
+    watched = KeyedTable(spark, f"{output}/watched", _WATCHED, key=["customer_id"])
+    if not watched.batches.numbers():
         book = valuation.value_book(read_predictions(spark, predictions), projection)
         safe = book.where((customer_value() >= HIGH_VALUE) & (chance < HIGH_CHURN))
-        watched.append(0, safe.withColumnRenamed("risk_adjusted_clv", "book_clv"))
-    warnings = BatchTable(spark, f"{output}/warnings", _WARNINGS)
+        watched.upsert(0, safe.withColumnRenamed("risk_adjusted_clv", "book_clv"))
+    warnings = _update_history(spark, f"{output}/warnings", _WARNINGS)
     alerts = KeyedTable(spark, f"{output}/alerts", _ALERTS, key=["customer_id"])
 
     def process(number: int, batch: DataFrame) -> None:
-        warnings.append(number, unseen(batch, warnings, number, "update_id", "scored_at"))
-        singles = warnings.read([number]).select(
+        warnings.append(number, warnings.unseen(batch, before=number))
+        singles = warnings.added_by(number).select(
             "customer_id",
             F.col("scored_at").alias("first_warned_at"),
             F.col("update_id").alias("first_update_id"),
@@ -151,7 +155,7 @@ def raise_retention_alerts(
             F.lit(1).alias("warnings"),
             F.col("batch").alias("raised_in_batch"),
         )
-        new = _one_alert_each(singles, ["customer_id"]).join(watched.read(), "customer_id")
+        new = _one_alert_each(singles, ["customer_id"]).join(watched.lookup(singles), "customer_id")
         both = new.select(*_ALERTS).unionByName(alerts.lookup(singles, before=number))
         alerts.upsert(number, _one_alert_each(both, list(_WATCHED)))
 

@@ -13,10 +13,10 @@ from bookvalue.operators.campaign import bought, with_labels
 from bookvalue.operators.offers import sale_values, with_offers
 from bookvalue.operators.score_updates import LATEST, latest_scores, merge_scores, starting_scores
 from bookvalue.sources import schemas
-from bookvalue.sources.batch_tables import BatchTable, KeyedTable
+from bookvalue.sources.batch_tables import HistoryTable, KeyedTable
 from bookvalue.sources.scratch import materialize
 from bookvalue.sources.tables import read_table
-from bookvalue.streaming.feed import Feed, unseen
+from bookvalue.streaming.feed import Feed
 
 _OFFERS = {
     "customer_id": "string",
@@ -40,6 +40,10 @@ _PRICED_CONTACTS = {
 }
 
 
+def _contact_history(spark: SparkSession, path: str, schema: schemas.Schema) -> HistoryTable:
+    return HistoryTable(spark, path, schema, key="contact_id", time="contacted_at")
+
+
 def refresh_offers(
     spark: SparkSession,
     scores: str,
@@ -49,15 +53,19 @@ def refresh_offers(
 ) -> DataFrame:
     """Keep ``offers``: the next best offer of every customer for whom a propensity has arrived.
 
-    Spark's state store holds one row per customer with the newest update of each product.
+    Spark's state store holds one row per customer with the newest update of each product. On first
+    use, ``scores`` is laid out by key as ``customers``, of which a batch reads only its own part.
     """
-    customers = starting_scores(read_table(spark, scores, schemas.SCORED_CUSTOMERS))
+    customers = KeyedTable(spark, f"{output}/customers", schemas.SCORED_CUSTOMERS, ["customer_id"])
+    if not customers.batches.numbers():
+        customers.upsert(0, read_table(spark, scores, schemas.SCORED_CUSTOMERS))
     offers = KeyedTable(spark, f"{output}/offers", _OFFERS, key=["customer_id"])
     last_scored_at = F.greatest(*(f"{name}.scored_at" for name in LATEST.values()))
 
     def process(number: int, changed: DataFrame) -> None:
         # The state is committed as the batch is computed, which must happen once and in full.
-        merged = merge_scores(customers, materialize(changed))
+        changed = materialize(changed)
+        merged = merge_scores(starting_scores(customers.lookup(changed)), changed)
         refreshed = with_offers(merged, values).withColumn("last_scored_at", last_scored_at)
         offers.upsert(number, refreshed)
 
@@ -71,12 +79,12 @@ def track_uptake(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
 
     ``counted_contacts`` lists what is in those totals. A late record goes to its own week.
     """
-    counted = BatchTable(spark, f"{output}/counted_contacts", {**_CONTACT, **_WEEKS})
+    counted = _contact_history(spark, f"{output}/counted_contacts", {**_CONTACT, **_WEEKS})
     weeks = KeyedTable(spark, f"{output}/weekly_uptake", _WEEKS, key=["branch_id", "week_start"])
 
     def process(number: int, batch: DataFrame) -> None:
-        counted.append(number, unseen(batch, counted, number, "contact_id", "contacted_at"))
-        weeks.add(number, counted.read([number]).select(*_WEEKS))
+        counted.append(number, counted.unseen(batch, before=number))
+        weeks.add(number, counted.added_by(number).select(*_WEEKS))
 
     contacts = feed.read(spark, schemas.CONTACTS).where(F.isnotnull("branch_id"))
     increments = contacts.select(
@@ -104,10 +112,10 @@ def score_arrivals(
     ``models`` is a folder of stored models. Contacts made before the UTC day ``since`` are skipped.
     """
     model = PropensityModel.load(spark, f"{models}/{TERM_DEPOSIT.key}")
-    priced = BatchTable(spark, f"{output}/priced_contacts", _PRICED_CONTACTS)
+    priced = _contact_history(spark, f"{output}/priced_contacts", _PRICED_CONTACTS)
 
     def process(number: int, batch: DataFrame) -> None:
-        scored = model.score(unseen(batch, priced, number, "contact_id", "contacted_at"))
+        scored = model.score(priced.unseen(batch, before=number))
         expected = F.col("propensity") * F.col("product_value")
         priced.append(number, scored.withColumn("expected_value", expected))
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookvalue.functions.numeric import or_zero
-from bookvalue.sources.batch_tables import BatchTable
 from bookvalue.sources.documents import count_matches, exists
 from bookvalue.sources.schemas import Schema, ddl
 from bookvalue.sources.scratch import scratch_path
@@ -67,14 +66,16 @@ class Feed:
 def replay(spark: SparkSession, log: str, batches: int = 3) -> Feed:
     """A stored log as a feed of several batches, to backfill a stream job.
 
-    A folder with enough files is read where it lies. Anything else is first laid out in the
-    shared folder, in the order of ``logged_at``.
+    A log of several files, partitioned or not, is read where it lies, in as many batches as they
+    allow. A stream cannot take part of a file, so a single file is first laid out in the shared
+    folder, in the order of ``logged_at``.
     """
-    landing = log
-    if count_matches(spark, f"{log}/*.parquet") < batches:
+    landing, stored = log, spark.read.parquet(log)
+    files = len(stored.inputFiles())
+    if files < 2:
         landing = scratch_path(spark, "landing")
-        _write_in_arrival_order(spark.read.parquet(log), landing, batches)
-    files = count_matches(spark, f"{landing}/*.parquet")
+        _write_in_arrival_order(stored, landing, batches)
+        files = count_matches(spark, f"{landing}/*.parquet")
     return Feed(landing, files_per_batch=min(math.ceil(files / batches), Feed.files_per_batch))
 
 
@@ -86,20 +87,3 @@ def _write_in_arrival_order(log: DataFrame, landing: str, parts: int) -> None:
     for start, end in pairwise(borders):
         arrivals = log.where((F.col("logged_at") >= start) & (F.col("logged_at") < end))
         arrivals.write.parquet(landing, mode="append")
-
-
-def unseen(records: DataFrame, seen: BatchTable, number: int, key: str, time: str) -> DataFrame:
-    """Once each, the records whose key is in no batch of ``seen`` before the given one.
-
-    Unlike a streaming ``dropDuplicates``, this drops copies before the shuffle, so a flood of one
-    record does not land on one task. A copy has its original's ``time``, so only the part of the
-    history that overlaps the batch is read.
-    """
-    fresh = records.distinct()
-    earlier = seen.numbers(before=number)
-    if not earlier:
-        return fresh
-    micros = F.unix_micros(time)
-    span = records.agg(F.min(micros), F.max(micros)).first()
-    start, end = (F.timestamp_micros(F.lit(value).cast("bigint")) for value in span)
-    return fresh.join(seen.read(earlier).where(F.col(time).between(start, end)), key, "left_anti")
