@@ -1,8 +1,8 @@
 """The lowest whole loan values at which each loan wins a fair part of the recommendations.
 
 Raising one loan's value never helps the other, so if any pair of values is balanced, one such
-pair is lowest in both. Every pass over the customers is a count by whole value, and brings back
-two numbers.
+pair is lowest in both. The customers are read once. Each later pass is a count by whole value, and
+brings back two numbers.
 """
 
 import math
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bookvalue.assumptions import HOUSING_LOAN, PERSONAL_LOAN, TERM_DEPOSIT, ProductValues
 from bookvalue.functions.numeric import or_zero
 from bookvalue.functions.records import record
+from bookvalue.operators.joins import broadcast_if_small
 from bookvalue.operators.offer_reports import offer_mix
 from bookvalue.operators.offers import (
     expected_values,
@@ -21,10 +22,15 @@ from bookvalue.operators.offers import (
     sale_values,
     with_offers,
 )
-from bookvalue.operators.ordering import rows_through
+from bookvalue.operators.ordering import rows_through, with_running_totals
+from bookvalue.sources.scratch import materialize
 
 # A housing-loan value and a personal-loan value.
 Pair = tuple[float, float]
+# A pair as one loan sees it: its own value, and the other loan's.
+_PAIR = ("is_housing", "value", "other")
+# Ratios that differ by more than this share compare as the rounded products do.
+_ROUNDING = 1e-15
 
 
 def balanced_mix(
@@ -96,7 +102,7 @@ def _price(bid: Column, wins_ties: Column, max_value: int) -> Column:
 
 
 def _contenders(scores: DataFrame, values: ProductValues, max_value: int) -> DataFrame:
-    """One row per customer and loan that can be offered to them.
+    """For each loan, the ``customers`` to whom it can be offered, by all that decides their choice.
 
     ``own`` is the propensity for that loan and ``rival`` for the other. From the value ``entry``
     on, the loan is worth more than the term deposit.
@@ -107,10 +113,12 @@ def _contenders(scores: DataFrame, values: ProductValues, max_value: int) -> Dat
         record(is_housing=False, own=personal, rival=housing),
     )
     deposit = expected_values(sale_values(values))[TERM_DEPOSIT]
-    return (
+    return materialize(
         scores.select(deposit.alias("deposit"), F.inline(loans))
         .where(F.isnotnull("own"))
         .withColumn("entry", _price(F.col("deposit"), F.lit(False), max_value))
+        .groupBy("is_housing", "own", "rival", "entry")
+        .agg(F.count("*").alias("customers"))
     )
 
 
@@ -146,52 +154,24 @@ class _Auction:
         return low * (1 - 1e-9), high * (1 + 1e-9)
 
     def lowest_pair_near(self, low: float, high: float) -> Pair | None:
-        """Count the winners of every pair within one euro of a narrow range of ratios.
-
-        Higher pairs follow the ratio more closely, so from some value on a contender's choice is
-        ``settled``. Only below that value is the contender tried against single pairs.
-        """
-        own, rival, value = F.col("own"), F.col("rival"), F.col("value")
-        flattest, steepest = _for_loan(1 / high, low), _for_loan(1 / low, high)
-
-        def with_rival_values(rows: DataFrame) -> DataFrame:
-            first = F.floor(flattest * (value - 1)) + 1
-            last = F.least(F.ceil(steepest * value), F.lit(self.max_value))
-            return rows.where(first <= last).withColumn("other", F.explode(F.sequence(first, last)))
-
-        lead, lag = own - rival * steepest, rival * flattest - own
-        turning_point = (
-            F.when(rival.isNull(), 0.0)
-            .when(lead > 0, rival / lead)
-            .when(lag > 0, rival * flattest / lag)
-        )
-        settled = F.floor(F.least(2 * turning_point, F.lit(self.max_value))) + 1
-        contenders = self.contenders.withColumn("settled", settled)
-
-        certain = (
-            contenders.where(rival.isNull() | (lead > 0))
-            .groupBy("is_housing", F.greatest("entry", "settled").alias("value"))
-            .count()
-        )
-        tried = (
-            contenders.where(F.col("entry") < F.col("settled"))
-            .groupBy("is_housing", "own", "rival", "entry", "settled")
-            .count()
-            .repartition(contenders.sparkSession.sparkContext.defaultParallelism)
-            .withColumn("value", F.explode(F.sequence("entry", F.col("settled") - 1)))
-            .transform(with_rival_values)
-            .where(_outbids(value, rival * F.col("other"), F.col("is_housing")))
-            .groupBy("is_housing", "value", "other")
-            .agg(F.sum("count").alias("tried"))
+        """Count the winners of every pair within one euro of a narrow range of ratios."""
+        value = F.col("value")
+        first = F.floor(_for_loan(1 / high, low) * (value - 1)) + 1
+        last = F.least(F.ceil(_for_loan(1 / low, high) * value), F.lit(self.max_value))
+        pairs = (
+            self.contenders.sparkSession.range(1, self.max_value + 1)
+            .select(F.explode(F.lit([True, False])).alias("is_housing"), F.col("id").alias("value"))
+            .where(first <= last)
+            .withColumn("other", F.explode(F.sequence(first, last)))
+            .withColumn("hurdle", F.col("other") / value)
         )
+        contenders = self.contenders.withColumn("leaning", _leaning())
         lowest = (
-            contenders.sparkSession.range(1, self.max_value + 1)
-            .select(F.explode(F.lit([True, False])).alias("is_housing"), F.col("id").alias("value"))
-            .join(certain, ["is_housing", "value"], "left")
-            .withColumn("certain", _won_up_to_value())
-            .transform(with_rival_values)
-            .join(tried, ["is_housing", "value", "other"], "left")
-            .where(or_zero("certain") + or_zero("tried") >= self.needed)
+            _clear_winners(contenders, pairs, self.max_value)
+            .union(_close_winners(contenders, pairs))
+            .groupBy(*_PAIR)
+            .agg(F.sum("customers").alias("won"))
+            .where(F.col("won") >= self.needed)
             .groupBy(_for_loan(F.array("value", "other"), F.array("other", "value")).alias("pair"))
             .count()
             .where(F.col("count") == 2)
@@ -205,7 +185,7 @@ class _Auction:
         enough = F.when(F.col("won") >= self.needed, F.col("value"))
         lowest = dict(
             contenders.groupBy("is_housing", price.alias("value"))
-            .count()
+            .agg(F.sum("customers").alias("customers"))
             .withColumn("won", _won_up_to_value())
             .groupBy("is_housing")
             .agg(F.min(enough).alias("lowest"))
@@ -217,4 +197,65 @@ class _Auction:
 
 def _won_up_to_value() -> Column:
     """Cumulate counts per whole value; a loan has little more than ``max_value`` of those."""
-    return F.sum("count").over(rows_through(Window.partitionBy("is_housing").orderBy("value")))
+    return F.sum("customers").over(rows_through(Window.partitionBy("is_housing").orderBy("value")))
+
+
+def _leaning() -> Column:
+    """``own / rival``: a contender prefers their loan at the pairs with a lower ``hurdle``.
+
+    At a power of two the products tie exactly, so the leaning is moved to the tie's winner.
+    """
+    own, rival = F.col("own"), F.col("rival")
+    ratio = F.try_divide(own, rival)
+    ties_exactly = own == rival * F.pow(2.0, F.rint(F.log2(ratio)))
+    tie_break = _for_loan(1 + 4 * _ROUNDING, 1 - 4 * _ROUNDING)
+    unopposed = F.when(_outbids(F.lit(1), rival, F.col("is_housing")), math.inf).otherwise(0.0)
+    return F.coalesce(ratio * F.when(ties_exactly, tie_break).otherwise(1), unopposed)
+
+
+def _clear_winners(contenders: DataFrame, pairs: DataFrame, max_value: int) -> DataFrame:
+    """Per pair, counts of the contenders who have entered and lean well beyond its hurdle.
+
+    The entries up to a value are a few aligned blocks, one per bit of ``value + 1``. Within each
+    block, contenders and pairs stand in one order, and every pair reads off those ahead of it.
+    """
+
+    def blocks(number: Column, bit: int) -> Column:
+        heads = [F.shiftright(number, level) for level in range((max_value + 1).bit_length())]
+        named = [F.when(n % 2 == bit, (n - bit) * len(heads) + at) for at, n in enumerate(heads)]
+        return F.explode(F.array(*named)).alias("block")
+
+    by = ["is_housing", "block"]
+    counted = materialize(
+        contenders.select("*", blocks(F.col("entry"), 0))
+        .where(F.isnotnull("block"))
+        .groupBy(*by, "leaning")
+        .agg(F.sum("customers").alias("customers"))
+    )
+    bar = (F.col("hurdle") * (1 + _ROUNDING)).alias("leaning")
+    reach = broadcast_if_small(counted.groupBy(by).agg(F.max("leaning").alias("reach")))
+    asking = (
+        pairs.select(*_PAIR, bar, F.lit(0).alias("customers"), blocks(F.col("value") + 1, 1))
+        .join(reach, by)
+        .where(F.col("leaning") < F.col("reach"))
+    )
+    order = [F.desc("leaning"), "customers", "value", "other"]
+    line = asking.drop("reach").unionByName(counted, allowMissingColumns=True)
+    answers = with_running_totals(line, order, ["customers"], by).where(F.isnotnull("value"))
+    return answers.select(*_PAIR, F.col("customers_through").alias("customers"))
+
+
+def _close_winners(contenders: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Contenders whose leaning is a pair's hurdle but for rounding, where the products decide."""
+    low, high = (F.col("hurdle") * (1 + sign * _ROUNDING) for sign in (-1, 1))
+
+    def digits(ratio: Column) -> Column:
+        return F.rint(F.log(ratio) * 1e11)
+
+    return (
+        pairs.withColumn("digits", F.explode(F.array_distinct(F.array(digits(low), digits(high)))))
+        .join(contenders.withColumn("digits", digits(F.col("leaning"))), ["is_housing", "digits"])
+        .where(F.col("leaning").between(low, high) & (F.col("entry") <= F.col("value")))
+        .where(_outbids(F.col("value"), F.col("rival") * F.col("other"), F.col("is_housing")))
+        .select(*_PAIR, "customers")
+    )
