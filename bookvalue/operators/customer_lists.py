@@ -79,16 +79,43 @@ def priority_lists(book: DataFrame, views: DataFrame, length: int = 10) -> DataF
 def explore(book: DataFrame, search: Search = Search(), page_size: int = 100) -> DataFrame:
     """The first page of the customers whose id contains a text, with the number of ``matches``.
 
-    The page can be sorted by ``clv`` or by any column of the book.
+    The page can be sorted by ``clv`` or by any column of the book. A missing balance, tenure or
+    number of products sorts and shows as 0.
     """
-    value = customer_value()
-    found = book.where(search.matches("customer_id")).withColumns(
-        {"clv": value, "balance": or_zero(finite("balance"))}
+    found = _found(book, search)
+    page = first_rows(found, [search.order(found), "customer_id"], page_size)
+    return page.select(*_page_columns(), found.agg(F.count("*")).scalar().alias("matches"))
+
+
+def explore_views(
+    book: DataFrame, views: DataFrame, search: Search = Search(), page_size: int = 100
+) -> DataFrame:
+    """What :func:`explore` gives for the customers of each saved view.
+
+    As for the priority lists, only each facet combination's first page and count meet the views.
+    """
+    found = _found(book, search)
+    order = [search.order(found), "customer_id"]
+    leaders = first_rows(found, order, page_size, by=FACETS)
+    pages = first_rows(match_views(leaders, views), order, page_size, by=["view_id"])
+    counts = match_views(found.groupBy(*FACETS).count(), views)
+    matches = counts.groupBy("view_id").agg(F.sum("count").alias("matches"))
+    return pages.join(matches, "view_id").select("view_id", *_page_columns(), "matches")
+
+
+def _found(book: DataFrame, search: Search) -> DataFrame:
+    shown = {name: or_zero(name) for name in ("tenure", "products_number")}
+    return book.where(search.matches("customer_id")).withColumns(
+        {"clv": customer_value(), "balance": or_zero(finite("balance")), **shown}
     )
+
+
+def _page_columns() -> list[Column | str]:
+    value = F.col("clv")
     value_class = (
         F.when(value >= HIGH_VALUE, "premium").when(value >= 0, "positive").otherwise("negative")
     )
-    return first_rows(found, [search.order(found), "customer_id"], page_size).select(
+    return [
         "position",
         "customer_id",
         "clv",
@@ -99,6 +126,5 @@ def explore(book: DataFrame, search: Search = Search(), page_size: int = 100) ->
         "credit_tier",
         "tenure",
         "products_number",
-        "active_member",
-        found.agg(F.count("*")).scalar().alias("matches"),
-    )
+        F.col("active_member").eqNullSafe(1).alias("active"),
+    ]

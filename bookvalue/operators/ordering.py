@@ -99,7 +99,9 @@ def with_running_totals(
         .where(F.col("_slices") > 1)
         .select(_SLICE, *by, *carried)
     )
-    joined = join_null_safe(sliced, F.broadcast(spanning), [_SLICE, *by], "left")
+    # Left to the window, slices would be hashed, and some tasks would get several of them.
+    apart = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), F.col(_SLICE))
+    joined = join_null_safe(apart, F.broadcast(spanning), [_SLICE, *by], "left")
     return joined.withColumns(totals).drop(_SLICE, *carried)
 
 

@@ -1,8 +1,9 @@
 """Dashboard panels that one pass of aggregates can fill.
 
 Each panel is an aggregate expression over the book that yields the panel's rows as an array of
-structs. Any number of them can share one scan, for the whole book or per group. On the dashboard
-a missing figure counts as 0, and its customer still counts in every mean.
+structs. Any number of them can share one scan, for the whole book or per group, and with
+rolled-up ``totals`` they are filled from groups of customers. On the dashboard a missing figure
+counts as 0, and its customer still counts in every mean.
 """
 
 import math
@@ -13,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookvalue.assumptions import Projection
-from bookvalue.functions.numeric import clip, finite, money_sum, or_zero, positive_part, share
+from bookvalue.functions.numeric import clip, finite, or_zero, positive_part, share
 from bookvalue.functions.records import record
+from bookvalue.operators.totals import Totals
 from bookvalue.operators.valuation import predicted_to_leave
 
 # The lowest value of each tier, best tier first.
@@ -49,41 +51,41 @@ def panel_rows(book: DataFrame, panel: Column) -> DataFrame:
     return book.agg(panel.alias("rows")).select(F.inline("rows"))
 
 
-def headline() -> Column:
+def headline(totals: Totals = Totals()) -> Column:
     """Size, value, predicted churn, loss-making accounts and value at risk."""
-    customers, total = F.count("*"), money_sum("risk_adjusted_clv")
-    leaving = F.count_if(predicted_to_leave())
-    negative = F.count_if(customer_value() < 0)
-    at_risk = or_zero(F.sum(value_at_risk()))
+    customers, total = totals.count(), totals.money(customer_value())
+    leaving = totals.count(predicted_to_leave())
+    negative = totals.count(customer_value() < 0)
+    at_risk = totals.sum(value_at_risk())
     figures = record(
         customers=customers,
         total_clv=total,
         avg_clv=share(total, customers),
-        predicted_loyal=F.count_if(F.col("predicted_value") == 0),
+        predicted_loyal=totals.count(F.col("predicted_value") == 0),
         predicted_churn=leaving,
         churn_rate=share(leaving, customers),
         negative_accounts=negative,
         negative_share=share(negative, customers),
         value_at_risk=at_risk,
         value_at_risk_share=at_risk / F.greatest(total, F.lit(1.0)),
-        avg_churn_probability=_mean(or_zero("churn_probability")),
+        avg_churn_probability=totals.mean(or_zero("churn_probability")),
     )
     return F.array(figures)
 
 
-def value_tiers() -> Column:
+def value_tiers(totals: Totals = Totals()) -> Column:
     """The customers of each tier, and its share of the book's positive value."""
     own_tier, gain = value_tier(customer_value()), positive_part("risk_adjusted_clv")
-    all_gains = money_sum(gain)
+    all_gains = totals.money(gain)
     rows = []
     for position, tier in enumerate(TIER_FLOORS, start=1):
         belongs = own_tier == tier
-        gains = money_sum(F.when(belongs, gain))
+        gains = totals.money(F.when(belongs, gain))
         rows.append(
             record(
                 tier=tier,
                 position=position,
-                customers=F.count_if(belongs),
+                customers=totals.count(belongs),
                 positive_value=gains,
                 value_share_pct=share(100 * gains, all_gains),
             )
@@ -91,33 +93,33 @@ def value_tiers() -> Column:
     return F.array(*rows)
 
 
-def group_comparison() -> Column:
+def group_comparison(totals: Totals = Totals()) -> Column:
     """Mean value and predicted churn of active and inactive members, and of men and women."""
     rows = []
     for comparison, side, column, value in COMPARED_GROUPS:
         belongs = F.col(column) == value
-        customers = F.count_if(belongs)
+        customers = totals.count(belongs)
         rows.append(
             record(
                 comparison=comparison,
                 side=side,
                 customers=customers,
-                avg_clv=share(money_sum(F.when(belongs, customer_value())), customers),
-                churn_rate_pct=share(100 * F.count_if(belongs & predicted_to_leave()), customers),
+                avg_clv=share(totals.money(F.when(belongs, customer_value())), customers),
+                churn_rate_pct=share(100 * totals.count(belongs & predicted_to_leave()), customers),
             )
         )
     return F.array(*rows)
 
 
-def value_bridge(projection: Projection = Projection()) -> Column:
+def value_bridge(projection: Projection = Projection(), totals: Totals = Totals()) -> Column:
     """The mean customer's way from revenue to lifetime value. The last step sums the others."""
     net, margin = _shown_margins()
     steps = {
-        "Base Rev": _mean(or_zero("base_revenue")),
-        "FTP": _mean(-or_zero("ftp_cost")),
-        "Allocated": _mean(-or_zero("allocated_cost")),
-        "PD Impact": _mean(margin - net),
-        f"Retention ({projection.horizon_years}yr)": _mean(customer_value() - margin),
+        "Base Rev": totals.mean(or_zero("base_revenue")),
+        "FTP": totals.mean(-or_zero("ftp_cost")),
+        "Allocated": totals.mean(-or_zero("allocated_cost")),
+        "PD Impact": totals.mean(margin - net),
+        f"Retention ({projection.horizon_years}yr)": totals.mean(customer_value() - margin),
     }
     steps["Final CLV"] = reduce(add, steps.values())
     return F.array(
@@ -128,42 +130,39 @@ def value_bridge(projection: Projection = Projection()) -> Column:
     )
 
 
-def value_drivers() -> Column:
+def value_drivers(totals: Totals = Totals()) -> Column:
     """Pearson's correlation of value with each of the account figures that may explain it."""
     value = customer_value()
     return F.array(
         *(
-            record(driver=name, correlation=_correlation(or_zero(finite(name)), value))
+            record(driver=name, correlation=_correlation(or_zero(finite(name)), value, totals))
             for name in VALUE_DRIVERS
         )
     )
 
 
-def yearly_projection(projection: Projection = Projection()) -> Column:
+def yearly_projection(projection: Projection = Projection(), totals: Totals = Totals()) -> Column:
     """The discounted contribution of the book and of its mean customer, year by year."""
     ratio = or_zero("survival_probability") / (1 + projection.discount_rate)
     _, contribution = _shown_margins()
     rows = []
     for year in projection.years:
         contribution = contribution * ratio
-        total = or_zero(F.sum(contribution))
-        mean = share(total, F.count("*"))
+        total = totals.sum(contribution)
+        mean = share(total, totals.count())
         rows.append(record(year_no=year, avg_contribution=mean, total_contribution=total))
     return F.array(*rows)
 
 
-def _mean(figure: Column) -> Column:
-    return share(F.sum(figure), F.count("*"))
-
-
 def _shown_margins() -> tuple[Column, Column]:
     """The net margin, and the stored risk-adjusted margin or, for null and 0, a derived one."""
     net = or_zero("base_revenue") - or_zero("ftp_cost") - or_zero("allocated_cost")
     return net, F.coalesce(F.nullifzero("risk_adjusted_margin"), net * (1 - or_zero("pd_risk")))
 
 
-def _correlation(x: Column, y: Column) -> Column:
+def _correlation(x: Column, y: Column, totals: Totals) -> Column:
     """0 if a side is constant. Its range shows that reliably; its variance may be just off 0."""
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    both_vary = (totals.min(x) < totals.max(x)) & (totals.min(y) < totals.max(y))
+    spread = F.sqrt(totals.covariance(x, x)) * F.sqrt(totals.covariance(y, y))
+    pearson = F.try_divide(totals.covariance(x, y), spread)
     return or_zero(F.when(both_vary, clip(pearson, -1.0, 1.0)))

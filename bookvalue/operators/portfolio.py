@@ -1,12 +1,11 @@
 """How value is distributed over a book.
 
-Functions with a ``by`` argument describe each group as a book of its own, such as each saved
-view of :func:`bookvalue.operators.facets.book_per_view`.
+Functions with a ``by`` argument describe each group as a book of its own, such as each saved view.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookvalue.functions.numeric import cents, finite, money_sum, or_zero, positive_part, share
@@ -17,15 +16,19 @@ from bookvalue.operators.distribution import (
     quantile,
     top_tenth_weight,
 )
-from bookvalue.operators.facets import ALL
-from bookvalue.operators.joins import attach_totals
+from bookvalue.operators.facets import ALL, FACETS
+from bookvalue.operators.joins import attach_totals, broadcast_if_small
 from bookvalue.operators.ordering import with_position, with_running_totals
 from bookvalue.operators.panels import customer_value, value_at_risk
+from bookvalue.operators.totals import Totals
 from bookvalue.operators.valuation import predicted_to_leave
 from bookvalue.sources.schemas import SEGMENT_LABELS
+from bookvalue.sources.scratch import materialize
 
 MISSING_LABEL = "(missing)"
 HISTOGRAM_METRICS = ("risk_adjusted_clv", "health_score")
+HISTOGRAM_BINS = 8
+SCATTER_POINTS = 2000
 
 
 def book_summary(book: DataFrame) -> DataFrame:
@@ -52,51 +55,75 @@ def book_summary(book: DataFrame) -> DataFrame:
     )
 
 
-def segment_values(book: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def segment_values(book: DataFrame) -> DataFrame:
     """Size and mean value of every age group, tenure group, credit tier and product segment.
 
     The mix is given both by head count and, as ``mix_weight``, by absolute mean value.
     """
-    labels = list(SEGMENT_LABELS)
-    combinations = book.groupBy(*by, *labels).agg(
-        F.count("*").alias("customers"), F.sum(cents(customer_value())).alias("cents")
-    )
+    return segments_of_groups(materialize(book.groupBy(*SEGMENT_LABELS).agg(*segment_measures())))
+
+
+def segment_measures() -> list[Column]:
+    return [F.count("*").alias("customers"), F.sum(cents(customer_value())).alias("cents")]
+
+
+def segments_of_groups(groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`segment_values` from the :func:`segment_measures` of groups with the same labels."""
     segments = (
-        combinations.unpivot([*by, "customers", "cents"], labels, "dimension", "segment")
+        groups.unpivot([*by, "customers", "cents"], list(SEGMENT_LABELS), "dimension", "segment")
         .groupBy(*by, "dimension", F.coalesce("segment", F.lit(MISSING_LABEL)).alias("segment"))
         .agg(F.sum("customers").alias("customers"), (F.sum("cents") / 100).alias("total"))
     )
-    book_size = F.sum("customers").over(Window.partitionBy(*by, "dimension"))
+    sizes = groups.groupBy(*by).agg(F.sum("customers").alias("book_size"))
     mean = F.col("total") / F.col("customers")
-    return segments.withColumns(
-        {
-            "customer_share": F.col("customers") / book_size,
-            "avg_clv": mean,
-            "mix_weight": F.abs(mean),
-        }
-    ).drop("total")
+    figures = {
+        "customer_share": F.col("customers") / F.col("book_size"),
+        "avg_clv": mean,
+        "mix_weight": F.abs(mean),
+    }
+    return attach_totals(segments, sizes, by).withColumns(figures).drop("total", "book_size")
+
+
+def histogram_scales(
+    metrics: Sequence[str] = HISTOGRAM_METRICS,
+    bins: int = HISTOGRAM_BINS,
+    totals: Totals = Totals(),
+) -> dict[str, Column]:
+    """Aggregates: the lower edge and the bin width of each metric."""
+    scales = {}
+    for metric in metrics:
+        low, high = totals.min(or_zero(finite(metric))), totals.max(or_zero(finite(metric)))
+        width = F.coalesce(F.nullifzero((high - low) / bins), F.lit(1.0))
+        scales[f"{metric}_scale"] = record(low=low, width=width)
+    return scales
 
 
 def histograms(
+    book: DataFrame, metrics: Sequence[str] = HISTOGRAM_METRICS, bins: int = HISTOGRAM_BINS
+) -> DataFrame:
+    """Equal-width bins from each metric's minimum to its maximum, empty bins included."""
+    return count_bins(_with_totals(book, histogram_scales(metrics, bins)), (), metrics, bins)
+
+
+def _with_totals(book: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
+    return attach_totals(book, book.agg(*(total.alias(name) for name, total in aggregates.items())))
+
+
+def count_bins(
     book: DataFrame,
     by: Sequence[str] = (),
     metrics: Sequence[str] = HISTOGRAM_METRICS,
-    bins: int = 8,
+    bins: int = HISTOGRAM_BINS,
 ) -> DataFrame:
-    """Equal-width bins from each metric's minimum to its maximum, empty bins included."""
-    figures = book.select(*by, *(or_zero(finite(metric)).alias(metric) for metric in metrics))
-    scales, counted = [], []
+    """The :func:`histograms` of customers who carry their book's :func:`histogram_scales`."""
+    scaled = book.withColumns({metric: or_zero(finite(metric)) for metric in metrics})
+    counted = []
     for metric in metrics:
-        span = F.max(metric) - F.min(metric)
-        width = F.coalesce(F.nullifzero(span / bins), F.lit(1.0))
-        scales.append(record(low=F.min(metric), width=width).alias(f"{metric}_scale"))
-
         low, width = F.col(f"{metric}_scale.low"), F.col(f"{metric}_scale.width")
         place = F.least(F.floor((F.col(metric) - low) / width), F.lit(bins - 1))
         counts = F.array(*(F.count_if(place == number) for number in range(bins)))
         counted.append(record(metric=metric, low=F.min(low), width=F.min(width), counts=counts))
 
-    scaled = attach_totals(figures, figures.groupBy(*by).agg(*scales), by)
     lower_edge = F.col("low") + F.col("bin") * F.col("width")
     return (
         scaled.groupBy(*by)
@@ -144,13 +171,23 @@ def pareto_curve(book: DataFrame, by: Sequence[str] = (), points: int = 100) ->
     )
 
 
-def quadrants(book: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def quadrant_pivots(totals: Totals = Totals()) -> dict[str, Column]:
+    """Aggregates: the means that divide the quadrants."""
+    return {
+        "avg_clv": F.try_divide(totals.money(customer_value()), totals.count()),
+        "avg_churn_probability": totals.mean(or_zero("churn_probability")),
+    }
+
+
+def quadrants(book: DataFrame) -> DataFrame:
     """A retention action per customer. A figure at or above the book's mean is high."""
-    customers = book.select(*by, "customer_id", customer_value().alias("clv"), "churn_probability")
-    means = customers.groupBy(*by).agg(
-        F.try_divide(money_sum("clv"), F.count("*")).alias("avg_clv"),
-        F.avg("churn_probability").alias("avg_churn_probability"),
-    )
+    return place_in_quadrants(_with_totals(book, quadrant_pivots()))
+
+
+def place_in_quadrants(book: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The :func:`quadrants` of customers who carry their book's :func:`quadrant_pivots`."""
+    value = customer_value().alias("clv")
+    customers = book.select(*by, "customer_id", value, "churn_probability", *quadrant_pivots())
     valuable = F.col("clv") >= F.col("avg_clv")
     leaving = F.col("churn_probability") >= F.col("avg_churn_probability")
     action = (
@@ -159,7 +196,7 @@ def quadrants(book: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .when(leaving, "Deprioritise")
         .otherwise("Monitor")
     )
-    return attach_totals(customers, means, by).withColumn("quadrant", action)
+    return customers.withColumn("quadrant", action)
 
 
 def quadrant_summary(placed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -169,17 +206,51 @@ def quadrant_summary(placed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def scatter_sample(book: DataFrame, by: Sequence[str] = (), size: int = 2000) -> DataFrame:
+def scatter_sample(book: DataFrame, size: int = SCATTER_POINTS) -> DataFrame:
     """A systematic sample: the customers at ``floor(i * (n / size))`` in the order of their ids."""
-    points = book.select(*by, "customer_id", "churn_probability", customer_value().alias("clv"))
-    ranked = with_position(points, ["customer_id"], by, name="rank", size_name="customers")
-    position = F.col("rank") - 1
-    step = F.greatest(F.col("customers") / size, F.lit(1.0))
+    points = book.select("customer_id", "churn_probability", "risk_adjusted_clv")
+    return _drawn(with_position(points, ["customer_id"], name="rank", size_name="customers"), size)
+
+
+def scatter_samples(
+    book: DataFrame,
+    per_view: Callable[[DataFrame], DataFrame],
+    size: int = SCATTER_POINTS,
+    stretch_length: int = 256,
+) -> DataFrame:
+    """The :func:`scatter_sample` of every view; ``per_view`` repeats rows under their ``view_id``.
+
+    The book is sorted once and cut into short stretches. A view's counts per stretch show which
+    stretches hold its points, and only within those are its customers numbered.
+    """
+    points = book.select(*FACETS, "customer_id", "churn_probability", "risk_adjusted_clv")
+    ranked = with_position(points, ["customer_id"], name="place")
+    viewed = per_view(ranked.withColumn("stretch", F.floor(F.col("place") / stretch_length)))
+    keys = ["view_id", "stretch"]
+    counts = with_running_totals(viewed.groupBy(keys).count(), keys[1:], ["count"], keys[:1])
+
+    ahead, through = F.col("count_through") - F.col("count"), F.col("count_through")
+    holding = (
+        counts.withColumnRenamed("count_total", "customers")
+        .where(F.floor((ahead - 1) / _step(size)) < F.floor((through + 1) / _step(size)))
+        .select(*keys, "customers", ahead.alias("ahead"))
+    )
+    rank = F.col("ahead") + F.row_number().over(Window.partitionBy(keys).orderBy("place"))
+    numbered = viewed.join(broadcast_if_small(holding), keys).withColumn("rank", rank)
+    return _drawn(numbered, size, keys[:1])
+
+
+def _step(size: int) -> Column:
+    return F.greatest(F.col("customers") / size, F.lit(1.0))
+
+
+def _drawn(ranked: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:
+    position, step, value = F.col("rank") - 1, _step(size), customer_value().alias("clv")
     # Only the draws next to position / step can land on this position.
     nearest = F.floor(position / step)
     lands = [(draw < size) & (F.floor(draw * step) == position) for draw in (nearest, nearest + 1)]
     return ranked.where(lands[0] | lands[1]).select(
-        *by, position.alias("position"), "customer_id", "churn_probability", "clv"
+        *by, position.alias("position"), "customer_id", "churn_probability", value
     )
 
 

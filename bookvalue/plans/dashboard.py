@@ -1,5 +1,6 @@
 """Jobs that store the data behind the portfolio dashboard. A rerun replaces their output."""
 
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +9,25 @@ from pyspark.sql import functions as F
 from bookvalue.assumptions import Projection
 from bookvalue.functions.records import record
 from bookvalue.operators import panels, portfolio
-from bookvalue.operators.customer_lists import priority_lists
-from bookvalue.operators.facets import book_per_view, facet_cube
+from bookvalue.operators.customer_lists import Search, explore, priority_lists
+from bookvalue.operators.facets import FACETS, Filters, facet_cube, filter_book, match_views
+from bookvalue.operators.joins import broadcast_if_small, join_null_safe
+from bookvalue.operators.totals import RolledUpTotals
 from bookvalue.plans.inputs import read_book
 from bookvalue.session import run_concurrently
-from bookvalue.sources.schemas import VIEWS
+from bookvalue.sources.schemas import ECONOMICS, LIFETIME_VALUE, VIEWS
 from bookvalue.sources.scratch import materialize
 from bookvalue.sources.tables import read_table, write_table
 
 _VIEW = ["view_id"]
+_SHOWN_COLUMNS = (
+    "customer_id",
+    "predicted_value",
+    *FACETS,
+    *panels.VALUE_DRIVERS,
+    *ECONOMICS,
+    *LIFETIME_VALUE,
+)
 
 
 def refresh_dashboard(
@@ -33,49 +44,67 @@ def refresh_dashboard(
 def store_panels(
     book: DataFrame, views: DataFrame, output: str, projection: Projection = Projection()
 ) -> DataFrame:
-    """Write all panels for all views. The number of passes does not grow with the views."""
-    viewed = book_per_view(book, views)
+    """Write all panels for all views, and return the headline figures.
+
+    The book is computed once. A view is a union of facet combinations, so whatever adds up is
+    aggregated per combination and then rolled up. The other panels meet a customer's views only on
+    the way into an aggregate. The number of passes does not grow with the views.
+    """
+    spark, totals = book.sparkSession, RolledUpTotals()
+    additive = {
+        "headline": panels.headline(totals),
+        "tiers": panels.value_tiers(totals),
+        "group_comparison": panels.group_comparison(totals),
+        "bridge": panels.value_bridge(projection, totals),
+        "drivers": panels.value_drivers(totals),
+        "yearly_projection": panels.yearly_projection(projection, totals),
+    }
+    scales = portfolio.histogram_scales(totals=totals) | portfolio.quadrant_pivots(totals)
+
+    book = materialize(book.select(*_SHOWN_COLUMNS))
+    combinations = book.groupBy(*FACETS).agg(*totals.partials(), *portfolio.segment_measures())
+    matched = materialize(match_views(combinations, views))
+    # A view that matches nobody has only nulls here, and so gets the figures of an empty book.
+    rolled_up = views.select(_VIEW).join(matched, _VIEW, "left").groupBy(_VIEW)
+    passes = [
+        partial(broadcast_if_small, rolled_up.agg(record(**additive, **scales).alias("figures"))),
+        partial(broadcast_if_small, matched.select(*_VIEW, *FACETS)),
+    ]
+    figures, membership = run_concurrently(spark, passes)
+
+    def per_view(rows: DataFrame) -> DataFrame:
+        return join_null_safe(rows, membership, FACETS)
+
+    own_scales = {name: F.col("figures")[name] for name in scales}
+    scaled = per_view(book).join(figures, _VIEW).withColumns(own_scales)
+    placed = portfolio.place_in_quadrants(scaled, _VIEW)
     builders = {
-        "pareto_curve": lambda: portfolio.pareto_curve(viewed, _VIEW),
-        "scatter_points": lambda: portfolio.scatter_sample(viewed, _VIEW),
-        "histograms": lambda: portfolio.histograms(viewed, _VIEW),
-        "quadrants": lambda: portfolio.quadrant_summary(portfolio.quadrants(viewed, _VIEW), _VIEW),
-        "segment_values": lambda: portfolio.segment_values(viewed, _VIEW),
-        "priority_list": lambda: priority_lists(book, views),
+        "scatter_points": partial(portfolio.scatter_samples, book, per_view),
+        "pareto_curve": partial(portfolio.pareto_curve, per_view(book), _VIEW),
+        "segment_values": partial(portfolio.segments_of_groups, matched, _VIEW),
+        "histograms": partial(portfolio.count_bins, scaled, _VIEW),
+        "quadrants": partial(portfolio.quadrant_summary, placed, _VIEW),
+        "priority_list": partial(priority_lists, book, views),
+        **{name: partial(figures.select, *_VIEW, F.inline(f"figures.{name}")) for name in additive},
     }
 
     def store(name: str) -> DataFrame:
         return write_table(builders[name](), f"{output}/{name}.parquet")
 
-    shared_scan = partial(_store_aggregate_panels, viewed, views, output, projection)
-    writes = [shared_scan, *(partial(store, name) for name in builders)]
-    headline, *_ = run_concurrently(book.sparkSession, writes)
-    return headline
+    stored = run_concurrently(spark, [partial(store, name) for name in builders])
+    return dict(zip(builders, stored))["headline"]
 
 
-def _store_aggregate_panels(
-    viewed: DataFrame, views: DataFrame, output: str, projection: Projection
+def explore_book(
+    spark: SparkSession,
+    book: str,
+    output: str,
+    filters: Filters = Filters(),
+    search: Search = Search(),
 ) -> DataFrame:
-    """Fill six panels in one pass. A view that matches nobody gets those of an empty book."""
-    aggregates = {
-        "headline": panels.headline(),
-        "tiers": panels.value_tiers(),
-        "group_comparison": panels.group_comparison(),
-        "bridge": panels.value_bridge(projection),
-        "drivers": panels.value_drivers(),
-        "yearly_projection": panels.yearly_projection(projection),
-    }
-    together = record(**aggregates).alias("panels")
-    filled = views.select(_VIEW).join(viewed.groupBy(_VIEW).agg(together), _VIEW, "left")
-    empty = viewed.limit(0).agg(together).scalar()
-    per_view = materialize(filled.withColumn("panels", F.coalesce("panels", empty)))
-
-    def store(name: str) -> DataFrame:
-        rows = per_view.select(*_VIEW, F.inline(f"panels.{name}"))
-        return write_table(rows, f"{output}/{name}.parquet")
-
-    headline, *_ = run_concurrently(views.sparkSession, [partial(store, n) for n in aggregates])
-    return headline
+    """Search and sort the filtered book, and write the first page as ``page.parquet``."""
+    page = explore(filter_book(read_book(spark, book), **asdict(filters)), search)
+    return write_table(page, f"{output}/page.parquet")
 
 
 def build_facet_lookup(spark: SparkSession, book: str, output: str) -> DataFrame:

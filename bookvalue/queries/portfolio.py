@@ -1,14 +1,16 @@
 """Queries behind the portfolio dashboard, over the valued book."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookvalue.operators import facets, panels, portfolio
-from bookvalue.operators.customer_lists import Search, explore, priority_lists
+from bookvalue.operators.customer_lists import Search, explore, explore_views, priority_lists
 from bookvalue.operators.joins import union_all
 from bookvalue.plans import dashboard
 from bookvalue.queries.valuation import valued_book
-from bookvalue.sources.scratch import scratch_path
+from bookvalue.sources.scratch import materialize, scratch_path
 from bookvalue.sources.tables import load
 
 EXPLORER_REQUESTS = (
@@ -16,6 +18,11 @@ EXPLORER_REQUESTS = (
     Search("17", sort_by="credit_tier"),
     Search(sort_by="balance"),
 )
+VIEW_EXPLORER_REQUESTS = (
+    Search(sort_by="churn_probability", descending=True),
+    Search("ü", sort_by="tenure"),
+    Search("20", sort_by="clv", descending=True),
+)
 
 
 def portfolio_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,14 +111,33 @@ def retention_priority_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return priority_lists(valued_book(spark, data_dir), load(spark, data_dir, "portfolio_views"))
 
 
+def _pages(
+    book: DataFrame, requests: tuple[Search, ...], page: Callable[[DataFrame, Search], DataFrame]
+) -> DataFrame:
+    """The answers to several requests, numbered from 1, from a book that is valued once."""
+    shown = ("customer_id", "risk_adjusted_clv", "churn_probability", *panels.VALUE_DRIVERS)
+    book = materialize(book.select(*shown, *facets.FACETS))
+    return union_all(
+        page(book, search).select(F.lit(number).alias("request"), "*")
+        for number, search in enumerate(requests, start=1)
+    )
+
+
 def customer_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page and the number of matches for each of the ``EXPLORER_REQUESTS``."""
-    book = valued_book(spark, data_dir)
-    pages = union_all(
-        explore(book, search).select(F.lit(number).alias("request"), "*")
-        for number, search in enumerate(EXPLORER_REQUESTS, start=1)
+    pages = _pages(valued_book(spark, data_dir), EXPLORER_REQUESTS, explore)
+    return pages.drop("tenure", "products_number", "active")
+
+
+def portfolio_view_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per saved view, the first page and the matches for each of the ``VIEW_EXPLORER_REQUESTS``."""
+    views = load(spark, data_dir, "portfolio_views")
+    pages = _pages(
+        valued_book(spark, data_dir),
+        VIEW_EXPLORER_REQUESTS,
+        lambda book, search: explore_views(book, views, search),
     )
-    return pages.drop("tenure", "products_number", "active_member")
+    return pages.select("view_id", *pages.drop("view_id", "value_class", "churn_high").columns)
 
 
 def branch_value_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

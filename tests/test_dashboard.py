@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookvalue.operators import panels, portfolio
-from bookvalue.operators.customer_lists import Search, explore, priority_list
-from bookvalue.operators.facets import filter_book
+from bookvalue.operators.customer_lists import Search, explore, explore_views, priority_list
+from bookvalue.operators.facets import Filters, filter_book
 from bookvalue.operators.valuation import value_book
 from bookvalue.plans import dashboard
 from bookvalue.sources.schemas import PREDICTIONS
@@ -88,6 +88,12 @@ def test_the_sample_takes_evenly_spaced_positions(scattered, book_path, size):
     sample = portfolio.scatter_sample(book, size=size).select("position", "customer_id")
     assert_same_rows(sample, [(position, ids[position]) for position in positions])
 
+    def women(rows):
+        return rows.where("gender = 'Female'").withColumn("view_id", F.lit(1))
+
+    of_view = portfolio.scatter_samples(book, women, size, stretch_length=5).drop("view_id")
+    assert_same_rows(of_view, portfolio.scatter_sample(women(book), size))
+
 
 def test_a_constant_book_has_no_correlation_and_bins_of_width_one(spark):
     rows = [prediction(f"K{number}", health_score=0.1, tenure=number) for number in range(23)]
@@ -105,3 +111,19 @@ def test_the_explorer_sorts_text_as_a_dictionary_does(spark):
     assert [row.credit_tier for row in page.collect()] == tiers
     with pytest.raises(ValueError, match="no column"):
         explore(book, Search(sort_by="salary"))
+
+
+def test_the_dashboard_reads_each_customer_once(spark, odd_tables, book_path, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()
+    book, views = spark.read.parquet(book_path), load(spark, odd_tables, "portfolio_views")
+    dashboard.store_panels(book.where(counting()), views, str(tmp_path))
+    assert reads.value == book.count()
+
+
+def test_the_explorer_job_gives_the_page_of_the_saved_view(spark, odd_tables, book_path, tmp_path):
+    search, filters = Search("1", "tenure", True), Filters(credit_tier="Fair", active_member="1")
+    page = dashboard.explore_book(spark, book_path, str(tmp_path), filters, search)
+    book, views = spark.read.parquet(book_path), load(spark, odd_tables, "portfolio_views")
+    assert_same_rows(page, explore_views(book, views, search).where("view_id = 5").drop("view_id"))
+    assert page.count() > 1

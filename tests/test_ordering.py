@@ -86,3 +86,9 @@ def test_a_side_is_broadcast_only_within_the_limit(scattered):
     assert "broadcast" not in plan_of(large, "extended")
     assert_same_rows(join_null_safe(rows, small, ["team"]), join_null_safe(rows, large, ["team"]))
     assert join_null_safe(rows, large, ["team"]).count() == len(ROWS)
+
+
+def test_running_totals_give_each_slice_a_task_of_its_own(scattered):
+    summed = with_running_totals(scattered.range(20_000), ["id"], ["id"])
+    tasks = summed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("id_through")).collect()
+    assert len(tasks) == 4 and max(size for _, size, _ in tasks) < 7000
