@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from bookvalue.llm.blocks import Blocks, tally, totals_of
 from bookvalue.llm.components import connected_components
@@ -28,7 +29,8 @@ def test_copies_point_to_the_first_document_with_their_text(spark):
     assert (distinct.n_texts, distinct.n_bytes) == (3, 3)
 
 
-def test_every_block_learns_the_corpus_counts_of_its_words(scattered):
+@pytest.mark.parametrize("most_without_relays", [11, 10])
+def test_every_block_learns_the_corpus_counts_of_its_words(scattered, most_without_relays):
     writer = Writer()
     texts = [None, *(writer.text(40) + " common" * 30 for _ in range(40))]
 
@@ -40,7 +42,7 @@ def test_every_block_learns_the_corpus_counts_of_its_words(scattered):
         counts = np.split(totals_of(words, totals)[0], bounds[1:-1])
         return pa.table({"doc_id": block.ids, "counts": counts})
 
-    blocks = Blocks(documents(scattered, texts), count=11).counted(count)
+    blocks = Blocks(documents(scattered, texts), 11, (), most_without_relays).counted(count)
     found = blocks.apply(report, "doc_id long, counts array<long>")
     words = [(text or "").split() for text in texts]
     expected = Counter(word for own in words for word in own)
