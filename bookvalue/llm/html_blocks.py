@@ -40,11 +40,17 @@ UNMARKED, IN_CONTENT, IN_ARTICLE = range(3)
 
 
 class Block(NamedTuple):
+    """``furniture`` counts the elements around the block that declare themselves furniture.
+
+    ``kinship`` counts the elements that hold both this block and the one before it.
+    """
+
     text: str
     link_density: float
     marking: int
-    is_furniture: bool
+    furniture: int
     is_headline: bool
+    kinship: int
 
 
 class _Element(NamedTuple):
@@ -53,7 +59,7 @@ class _Element(NamedTuple):
     tag: str = ""
     marking: int = UNMARKED
     is_unseen: bool = False
-    is_furniture: bool = False
+    furniture: int = 0
     is_link: bool = False
     is_headline: bool = False
 
@@ -78,6 +84,7 @@ class _BlockReader(HTMLParser):
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[tuple[str, _Element]] = []
+        self._kinship = self._still_open = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS:
@@ -97,24 +104,29 @@ class _BlockReader(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unseen:
-            self._parts.append((data, self._open[-1]))
+        if self._open[-1].is_unseen or not (self._parts or data.strip()):
+            return
+        if not self._parts:
+            self._kinship, self._still_open = self._still_open, len(self._open)
+        self._parts.append((data, self._open[-1]))
 
     def end_block(self) -> None:
-        parts, self._parts = self._parts, []
-        if any(data.strip() and not element.is_furniture for data, element in parts):
-            parts = [(data, element) for data, element in parts if not element.is_furniture]
+        if not self._parts:
+            return
+        visible = (element for data, element in self._parts if data.strip())
+        outermost = min(visible, key=lambda element: element.furniture)
+        parts = [part for part in self._parts if part[1].furniture <= outermost.furniture]
         text = " ".join("".join(data for data, _ in parts).split())
-        if text:
-            first = next(element for data, element in parts if data.strip())
-            linked = sum(len(" ".join(data.split())) for data, element in parts if element.is_link)
-            place = (first.marking, first.is_furniture, first.is_headline)
-            self.blocks.append(Block(text, linked / len(text), *place))
+        linked = sum(len(" ".join(data.split())) for data, element in parts if element.is_link)
+        place = (outermost.marking, outermost.furniture, outermost.is_headline, self._kinship)
+        self.blocks.append(Block(text, linked / len(text), *place))
+        self._parts = []
 
     def _close(self, tag: str) -> None:
-        still_open = max(self._open_tags[tag] - 1, 0)
-        while self._open_tags[tag] > still_open:
+        remaining = max(self._open_tags[tag] - 1, 0)
+        while self._open_tags[tag] > remaining:
             self._open_tags[self._open.pop().tag] -= 1
+        self._still_open = min(self._still_open, len(self._open))
 
 
 def _inside(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
@@ -132,8 +144,7 @@ def _inside(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _E
         tag,
         max(marking, parent.marking),
         parent.is_unseen or tag in _UNSEEN_TAGS or hidden,
-        # Some sites wrap the whole page in a form, or leave their header open.
-        (parent.is_furniture or furniture) and tag != "main",
+        0 if tag == "main" else parent.furniture + furniture,
         parent.is_link or (tag == "a" and "href" in attributes),
         parent.is_headline or tag == "h1",
     )

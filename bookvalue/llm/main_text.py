@@ -6,10 +6,10 @@ neighbours. Markup sets the scene for both: declared furniture is bad from the s
 page marks its article, the rules run inside it and its edges count as good neighbours.
 """
 
+import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -70,17 +70,19 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = page_blocks(html)
-    article = _marked_article(blocks, rules)
-    blocks = article or blocks
-    labels = [classify(block, rules, in_article=bool(article)) for block in blocks]
-    labels = inherit_labels(labels, edge=GOOD if article else BAD)
+    blocks = _without_wrappers(page_blocks(html))
+    if article := _marked_article(blocks, rules):
+        blocks, labels = article, [classify(block, rules, in_article=True) for block in article]
+        labels = inherit_labels(labels, edge=GOOD)
+    else:
+        labels = [classify(block, rules) for block in blocks]
+        labels = inherit_labels(labels, [block.kinship for block in blocks[1:]])
     return " ".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
 
 
 def classify(block: Block, rules: BlockRules, in_article: bool = False) -> str:
     """The first pass. In a marked article, a lack of stop words raises doubt and no more."""
-    if block.is_furniture:
+    if block.furniture:
         return BAD
     if block.link_density > rules.max_link_density:
         return NEAR_GOOD if in_article and block.is_headline else BAD
@@ -94,26 +96,45 @@ def classify(block: Block, rules: BlockRules, in_article: bool = False) -> str:
     return NEAR_GOOD if favoured or density >= rules.low_stop_word_density else BAD
 
 
-def inherit_labels(labels: list[str], edge: str = BAD) -> list[str]:
+def inherit_labels(labels: list[str], kinships: Sequence[int] = (), edge: str = BAD) -> list[str]:
     """The second pass, which leaves only good and bad; ``edge`` lies beyond both ends.
 
-    A near-good block needs one good neighbour, and a short block then needs two. On a page
+    First the near-good blocks and then the short ones take the label of the decided neighbour that
+    is nearer in the page's tree, going by the ``kinships`` between consecutive blocks. Between
+    equally near ones that disagree, a near-good block is good and a short one bad. On a page
     without any good block there is nothing to inherit, and the near-good ones are its text.
     """
     if GOOD not in (edge, *labels):
         labels = [GOOD if label == NEAR_GOOD else label for label in labels]
-    for ambiguous, needed in ((NEAR_GOOD, 1), (SHORT, 2)):
-        sides = zip(_decided_before(labels, edge), _decided_before(labels[::-1], edge)[::-1])
-        labels = [
-            label if label != ambiguous else GOOD if neighbours.count(GOOD) >= needed else BAD
-            for label, neighbours in zip(labels, sides)
-        ]
+    to_edge = min(kinships, default=0)
+    kinships = [to_edge, *kinships, to_edge] if kinships else [0] * (len(labels) + 1)
+    for ambiguous, on_tie in ((NEAR_GOOD, GOOD), (SHORT, BAD)):
+        before = _decided_before(labels, kinships, edge)
+        after = _decided_before(labels[::-1], kinships[::-1], edge)[::-1]
+        nearest = (
+            max(sides, key=lambda side: (side[0], side[1] == on_tie))[1]
+            for sides in zip(before, after)
+        )
+        labels = [other if own == ambiguous else own for own, other in zip(labels, nearest)]
     return labels
 
 
-def _decided_before(labels: list[str], edge: str) -> list[str]:
-    latest = accumulate(labels, lambda last, new: new if new in (GOOD, BAD) else last, initial=edge)
-    return list(latest)[:-1]
+def _decided_before(labels: list[str], kinships: list[int], edge: str) -> list[tuple[int, str]]:
+    """For each block, its kinship with the last decided block before it, and that block's label."""
+    found, kinship, decided = [], math.inf, edge
+    for label, with_previous in zip(labels, kinships):
+        kinship = min(kinship, with_previous)
+        found.append((kinship, decided))
+        if label in (GOOD, BAD):
+            kinship, decided = math.inf, label
+    return found
+
+
+def _without_wrappers(blocks: list[Block]) -> list[Block]:
+    """What holds the article's own headline is no furniture, such as a form around the page."""
+    headlines = (block for block in blocks if block.is_headline and block.marking == IN_ARTICLE)
+    wrappers = min((block.furniture for block in headlines), default=0)
+    return [block._replace(furniture=max(block.furniture - wrappers, 0)) for block in blocks]
 
 
 def _marked_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
@@ -122,7 +143,7 @@ def _marked_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
     They do if they lack a headline and there is more than twice as much good text beside them.
     """
     for marking in (IN_ARTICLE, IN_CONTENT):
-        inside = [block for block in blocks if block.marking >= marking and not block.is_furniture]
+        inside = [block for block in blocks if block.marking >= marking and not block.furniture]
         outside = (block for block in blocks if block.marking < marking)
         rival = sum(len(block.text) for block in outside if classify(block, rules) == GOOD)
         length = sum(len(block.text) for block in inside)

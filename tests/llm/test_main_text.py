@@ -24,7 +24,7 @@ MENU = "<ul><li><a href=/a>Home</a><li><a href=/b>About us</a></ul>"
 
 
 def test_a_page_without_helpful_markup_is_judged_by_its_blocks():
-    blocks = [MENU, "Welcome!", KEYWORDS, "<h1>Rivers</h1>", PROSE, "It rained.", PROSE, "Top", MENU]
+    blocks = [MENU, "Hello!", KEYWORDS, "<h1>Rivers</h1>", PROSE, "It rained.", PROSE, "Top", MENU]
     page = "".join(f"<div>{block}</div>" for block in blocks)
     assert main_text(page) == f"Rivers {PROSE} It rained. {PROSE}"
 
@@ -41,6 +41,18 @@ def test_a_marked_article_keeps_its_text_and_loses_its_furniture():
     assert main_text(page) == f"Title Fish &amp; chips €5 here {KEYWORDS} See this one, too."
 
 
+def test_short_blocks_follow_the_neighbour_that_is_nearer_in_the_tree():
+    notice = "By staying on this site you agree to the terms that are set out in the imprint."
+    story = f"<div><p>Monday.<p>{PROSE}<p>The end.</div>"
+    page = f"<div>{MENU}<p>{notice}</div><div>Buy now</div>{story}<div>Since 1999</div>"
+    assert main_text(page) == f"Monday. {PROSE} The end."
+
+
+def test_a_form_around_the_whole_page_hides_nothing():
+    article = "<article><h1>Title</h1><p>Text.<aside>Also</aside></article>"
+    assert main_text(f"<form><nav>Menu</nav>{article}</form><footer>End</footer>") == "Title Text."
+
+
 def test_teasers_that_are_marked_as_articles_do_not_displace_the_text():
     assert main_text(f"<p>{PROSE}</p>{MENU}<article>Read next</article>") == PROSE
 

@@ -55,7 +55,8 @@ def test_near_copies_of_passages_are_found_and_nothing_else(scattered):
     for length in range(60, 160, 5):
         passage = writer.words(length)
         shortened, lengthened = passage[:30] + passage[31:], [*passage[:40], "new", *passage[40:]]
-        for version in (passage, writer.edited(" ".join(passage), 2).split(), shortened, lengthened):
+        reworded = writer.edited(" ".join(passage), 2).split()
+        for version in (passage, reworded, shortened, lengthened):
             texts.append(" ".join(writer.words(length % 23) + version + writer.words(length % 17)))
     texts += [writer.text(20) + " " + texts[0][:200] + " " + writer.text(40) for _ in range(5)]
     writer.random.shuffle(texts)
@@ -83,7 +84,8 @@ def test_an_exact_repeat_is_found_although_earlier_texts_hold_all_its_shingles(s
 def test_odd_texts_copies_and_a_passage_that_most_texts_share(scattered):
     writer = Writer()
     shared = writer.text(55)
-    texts = [*odd_texts(writer), "x", "la " * 300, f"{shared}\n\n{writer.text(3)}  {shared.title()}"]
+    texts = [*odd_texts(writer), "x", "la " * 300]
+    texts += [f"{shared}\n\n{writer.text(3)}  {shared.title()}"]
     texts += [f"{writer.text(n % 7)}\n{shared} {writer.text(n % 5)}" for n in range(60)]
     texts += [texts[7], texts[7][20_000:]]
     texts = dict(enumerate(texts))
@@ -99,7 +101,8 @@ def test_odd_texts_copies_and_a_passage_that_most_texts_share(scattered):
 
 
 def test_the_sample_documents(spark, small_tables, sample_texts):
-    found, exact = by_id(queries.repeated_passages(spark, small_tables)), exact_repeats(sample_texts)
+    found = by_id(queries.repeated_passages(spark, small_tables))
+    exact = exact_repeats(sample_texts)
     assert found.keys() == sample_texts.keys() and exact
     assert all(exact[doc_id] <= positions(row.spans) for doc_id, row in found.items())
 
