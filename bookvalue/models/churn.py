@@ -34,7 +34,7 @@ _ACCOUNT_FEATURES = (
 class ForestSettings:
     """How the forests are grown. There is one per fold, and it learns from the other folds."""
 
-    trees: int = 30
+    trees: int = 50
     depth: int = 7
     min_leaf_rows: int = 10
     feature_share: float = 0.35
@@ -57,7 +57,7 @@ def predict_churn(accounts: DataFrame, settings: ForestSettings = ForestSettings
         }
     )
     inputs = (*_ACCOUNT_FEATURES, *ENGINEERED_FEATURES, "_is_female")
-    encoded = prepared.select("*", feature_vector(inputs, categories={}))
+    encoded = prepared.select("*", feature_vector(inputs))
     labelled = encoded.where(F.isnotnull("label")).select("customer_id", "_fold", "label", FEATURES)
     with cached_for_training(labelled, "customer_id", labelled.count()) as cached:
         folds = [partial(_score_fold, encoded, cached, n, settings) for n in range(settings.folds)]
