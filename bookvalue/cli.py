@@ -18,6 +18,7 @@ from bookvalue.plans import (
     dashboard,
     deliveries,
     evaluation,
+    from_files,
     ingest,
     offers,
     training,
@@ -33,10 +34,13 @@ JOBS = (
     valuation.score_churn,
     valuation.audit_predictions,
     valuation.build_book,
+    from_files.value_scorer_output,
     dashboard.refresh_dashboard,
+    dashboard.explore_book,
     dashboard.build_facet_lookup,
     dashboard.assign_quadrants,
     chains.run_cross_sell,
+    from_files.recommend_from_files,
     campaign.profile_campaign,
     campaign.build_modelling_table,
     campaign.encode_features,
@@ -48,6 +52,7 @@ JOBS = (
     evaluation.evaluate_scores,
     evaluation.recalibrate_scores,
     offers.recommend_offers,
+    offers.search_targets,
     offers.write_call_lists,
     offers.write_report,
     ingest.ingest_campaign_files,

@@ -30,16 +30,14 @@ SCORE_POINTS_PER_RISK = 2500
 DEFAULT_RISK_RANGE = (0.005, 0.25)
 
 
-def with_simulated_rates(accounts: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Draw ``revenue_noise`` and ``ftp_rate`` for accounts that come without booked figures."""
+def simulated_rates(seed: int = DEFAULT_SEED) -> dict[str, Column]:
+    """``revenue_noise`` and ``ftp_rate``, drawn for accounts that come without booked figures."""
     low, high = FUNDING_RATE_RANGE
     noise = standard_normal("customer_id", seed, "revenue noise")
-    return accounts.withColumns(
-        {
-            "revenue_noise": 1 + REVENUE_NOISE_DEVIATION * noise,
-            "ftp_rate": low + (high - low) * uniform("customer_id", seed, "funding rate"),
-        }
-    )
+    return {
+        "revenue_noise": 1 + REVENUE_NOISE_DEVIATION * noise,
+        "ftp_rate": low + (high - low) * uniform("customer_id", seed, "funding rate"),
+    }
 
 
 def with_economics(accounts: DataFrame) -> DataFrame:
@@ -68,7 +66,8 @@ def _economics() -> tuple[Column, dict[str, Column]]:
 
 def enrich_accounts(accounts: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add simulated economics to raw accounts."""
-    return with_economics(with_simulated_rates(accounts, seed)).drop("revenue_noise", "ftp_rate")
+    rates = simulated_rates(seed)
+    return with_economics(accounts.withColumns(rates)).drop(*rates)
 
 
 def has_class() -> Column:

@@ -2,7 +2,7 @@
 
 All verdicts of a load are committed together, in one table partitioned by ``status``: its 'ok'
 part is the typed table, and the rest is the quarantine, with raw text and reason. A line is known
-by its file name and number, so loading a file again adds nothing.
+by its file's path and its number, so loading a file again adds nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +14,10 @@ from bookvalue.sources.batch_tables import BatchTable
 from bookvalue.sources.schemas import CAMPAIGN_FIELDS, Schema
 from bookvalue.sources.scratch import materialize
 
+CAMPAIGN_RECORDS = "campaign_records"
+
 _LINE_KEY = {"file_name": "string", "line_no": "int"}
 _EVIDENCE = {"reason": "string", "raw_line": "string"}
-_PREDICTION_FIELDS = {
-    **dict.fromkeys(parsing.PREDICTION_TEXTS, "string"),
-    **dict.fromkeys(parsing.PREDICTION_NUMBERS, "double"),
-}
 
 
 class LoadedLines:
@@ -50,12 +48,12 @@ class LoadedLines:
 
 def campaign_lines(spark: SparkSession, folder: str) -> LoadedLines:
     """What :func:`ingest_campaign_files` has stored in its output folder."""
-    return LoadedLines(spark, f"{folder}/campaign_records", CAMPAIGN_FIELDS)
+    return LoadedLines(spark, f"{folder}/{CAMPAIGN_RECORDS}", CAMPAIGN_FIELDS)
 
 
 def prediction_lines(spark: SparkSession, folder: str) -> LoadedLines:
     """What :func:`ingest_prediction_files` has stored in its output folder."""
-    return LoadedLines(spark, f"{folder}/prediction_records", _PREDICTION_FIELDS)
+    return LoadedLines(spark, f"{folder}/prediction_records", parsing.PREDICTION_FIELDS)
 
 
 def rejected_files(spark: SparkSession, folder: str) -> BatchTable:

@@ -1,13 +1,17 @@
 """Job inputs, from stored tables or straight from the files that other tools deliver."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookvalue.assumptions import DEFAULT_SEED
+from bookvalue.functions.periods import midnight
 from bookvalue.operators.ledger import coerce_numbers, with_probabilities
 from bookvalue.operators.ordering import with_position
 from bookvalue.operators.parsing import CONFIDENCE_PREFIX, OK, data_lines, parse_campaign_lines
-from bookvalue.operators.valuation import with_simulated_rates
+from bookvalue.operators.valuation import simulated_rates
+from bookvalue.sources.batch_tables import holds_batches, read_stored
 from bookvalue.sources.schemas import (
     BOOK,
     CAMPAIGN_FIELDS,
@@ -25,11 +29,14 @@ _TOOL_NAMES = {_TOOL_CLASS: "predicted_value", "PredictionGroup": "prediction_gr
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Numbered lines, from a table of them or from delivered ``.csv`` files of any size."""
+    """Numbered lines, from a table of them or from delivered ``.csv`` files of any size.
+
+    A delivered file is named by its whole path, since files in different folders may share a name.
+    """
     if not holds_csv(spark, path):
         return conform(spark.read.parquet(path), FILE_LINES)
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_name"),
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("raw_line"),
@@ -39,33 +46,65 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_contacts(spark: SparkSession, path: str) -> DataFrame:
-    """Marketing records, from a table or from the semicolon-separated export.
+    """Marketing records, from a table, the semicolon-separated export, or what was loaded of it.
 
-    The export is in date order but has neither key nor time, so its records are numbered by file
-    and line. A malformed line fails the job; the ingest job quarantines such lines instead.
+    A malformed line of the export fails the job; the ingest job sets such lines aside instead, and
+    its ``campaign_records`` give the others.
     """
-    if not holds_csv(spark, path):
+    if holds_batches(spark, path):
+        numbered = with_contact_ids(read_stored(spark, path).where(F.col("status") == OK))
+    elif holds_csv(spark, path):
+        numbered = with_contact_ids(parse_campaign_lines(data_lines(read_lines(spark, path))))
+        if bad := numbered.where(F.col("status") != OK).orderBy("contact_id").first():
+            raise ValueError(f"{bad.file_name}, line {bad.line_no}: {bad.reason}")
+    else:
         needed = subset(CONTACTS, "contact_id", "contacted_at", *CAMPAIGN_FIELDS)
         return conform(spark.read.parquet(path), needed)
-    parsed = parse_campaign_lines(data_lines(read_lines(spark, path)))
-    numbered = with_position(parsed, ["file_name", "line_no"], name="contact_id")
-    if bad := numbered.where(F.col("status") != OK).orderBy("contact_id").first():
-        raise ValueError(f"{bad.file_name}, line {bad.line_no}: {bad.reason}")
     no_time = F.lit(None).cast("timestamp")
     return numbered.select("contact_id", *CAMPAIGN_FIELDS, no_time.alias("contacted_at"))
 
 
+def with_contact_ids(records: DataFrame) -> DataFrame:
+    """The export is in date order but has neither key nor time: number it by file and line."""
+    return with_position(records, ["file_name", "line_no"], name="contact_id")
+
+
+def contacts_before(contacts: DataFrame, day: date) -> DataFrame:
+    """The contacts before a UTC day, to learn from. Fails if that leaves out all of them."""
+    earlier = _dated(contacts).where(F.col("contacted_at") < midnight(day))
+    if earlier.isEmpty() and not contacts.isEmpty():
+        raise ValueError(f"no contact was made before {day}, so there is nothing to learn from")
+    return earlier
+
+
+def contacts_since(contacts: DataFrame, day: date) -> DataFrame:
+    """The contacts from a UTC day on."""
+    return _dated(contacts).where(F.col("contacted_at") >= midnight(day))
+
+
+def _dated(contacts: DataFrame) -> DataFrame:
+    if not contacts.where(F.isnull("contacted_at")).isEmpty():
+        raise ValueError("contacts without contacted_at cannot be chosen by date")
+    return contacts
+
+
 def read_predictions(
-    spark: SparkSession, path: str, needed: Schema = VALUATION_INPUT, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    path: str,
+    needed: Schema = VALUATION_INPUT,
+    seed: int = DEFAULT_SEED,
+    draw_rates: bool = False,
 ) -> DataFrame:
     """Scored accounts, from a table or from the scoring tool's export with its own headers.
 
-    That export has no revenue factor and no funding rate; they are drawn from ``seed``.
+    If that export lacks the revenue factor or the funding rate, the missing column is drawn from
+    ``seed``. With ``draw_rates``, the same goes for any other input.
     """
     rows = read_any(spark, path)
-    if _TOOL_CLASS in rows.columns:
-        keyed = conform(_with_library_names(rows), subset(needed, "customer_id"))
-        rows = with_simulated_rates(keyed, seed)
+    if draw_rates or _TOOL_CLASS in rows.columns:
+        rows = conform(_with_library_names(rows), subset(needed, "customer_id"))
+        drawn = simulated_rates(seed)
+        rows = rows.withColumns({name: drawn[name] for name in drawn if name not in rows.columns})
     optional = [name.lower() for name in rows.columns if name.lower() in PREDICTIONS]
     return conform(rows, subset(PREDICTIONS, *optional) | needed)
 
@@ -80,6 +119,8 @@ def read_book(spark: SparkSession, path: str) -> DataFrame:
     if holds_csv(spark, path):
         numbers = [name for name, kind in BOOK.items() if kind != "string"]
         rows = with_probabilities(coerce_numbers(_with_library_names(rows), numbers))
+        whole = [name for name in rows.columns if BOOK.get(name) == "int"]
+        rows = rows.withColumns({name: F.col(name).try_cast("int") for name in whole})
     return conform(rows, BOOK)
 
 

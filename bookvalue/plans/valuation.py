@@ -34,7 +34,7 @@ def enrich_accounts(
     enriched = valuation.enrich_accounts(read_table(spark, accounts, ACCOUNTS), seed)
     path = f"{output}/enriched_accounts.csv"
     write_csv(enriched, path)
-    return read_table(spark, path, ACCOUNTS | ECONOMICS, multi_line=True)
+    return read_table(spark, path, ACCOUNTS | ECONOMICS)
 
 
 def score_churn(
@@ -69,21 +69,30 @@ def build_book(
     output: str,
     projection: Projection = Projection(),
     seed: int = DEFAULT_SEED,
+    draw_rates: bool = False,
 ) -> DataFrame:
     """Value every scored customer.
 
-    Writes ``book.parquet``, ``book.csv``, ``summary.json`` and, for rows without a usable
-    prediction, ``rejected.parquet``.
+    ``draw_rates`` admits a scorer's plain output, such as that of :func:`score_churn`, by drawing
+    the revenue factor and funding rate that it lacks. Writes ``book.parquet``, ``book.csv``,
+    ``summary.json`` and, for rows without a usable prediction, ``rejected.parquet``.
     """
-    scored = read_predictions(spark, predictions, seed=seed)
-    book = valuation.value_book(scored, projection)
+    scored = read_predictions(spark, predictions, seed=seed, draw_rates=draw_rates)
+    return store_book(scored, valuation.rejected_predictions(scored), output, projection)
+
+
+def store_book(
+    scored: DataFrame, rejected: DataFrame, output: str, projection: Projection
+) -> DataFrame:
+    """Value the accounts once; the export and the summary are made from the stored table."""
+    book = write_table(valuation.value_book(scored, projection), f"{output}/{BOOK_TABLE}")
     writes = [
-        partial(write_table, book, f"{output}/{BOOK_TABLE}"),
         partial(write_csv, book, f"{output}/book.csv"),
         partial(write_summary, book, output, projection),
-        partial(write_table, valuation.rejected_predictions(scored), f"{output}/rejected.parquet"),
+        partial(write_table, rejected, f"{output}/rejected.parquet"),
     ]
-    return run_concurrently(spark, writes)[0]
+    run_concurrently(scored.sparkSession, writes)
+    return book
 
 
 def write_summary(book: DataFrame, output: str, projection: Projection) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bookvalue.assumptions import HOUSING_LOAN, PERSONAL_LOAN, TERM_DEPOSIT
 from bookvalue.operators import offer_reports, offers
+from bookvalue.operators.backtest import targeting_backtest
 from bookvalue.operators.customer_lists import Search
 from bookvalue.operators.joins import union_all
 from bookvalue.operators.offer_allocation import allocate_offers
@@ -133,3 +134,8 @@ def offer_quota_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_opportunity_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated entry threshold and value share of the best 1, 5, 10, 20 and 50% of the book."""
     return offer_reports.approx_concentration(priced_offers(spark, data_dir))
+
+
+def targeting_value_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What calling by expected value, propensity or balance would have earned in term deposits."""
+    return targeting_backtest(load(spark, data_dir, "propensity_scores"))

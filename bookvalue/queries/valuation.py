@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from bookvalue.models.risk_groups import risk_groups
 from bookvalue.operators import account_features, book_updates, ledger, valuation, value_scenarios
 from bookvalue.operators.offers import with_offers
-from bookvalue.plans import chains, deliveries, ingest
+from bookvalue.operators.parsing import OPTIONAL_HEADERS
+from bookvalue.plans import chains, deliveries, from_files, ingest
 from bookvalue.plans import valuation as jobs
 from bookvalue.sources.schemas import ECONOMICS, LIFETIME_VALUE, SEGMENT_LABELS
 from bookvalue.sources.scratch import scratch_path
@@ -94,7 +95,16 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the scoring tool's files, typed by its own file's header, with a verdict."""
     lines = table_path(data_dir, "prediction_lines")
-    return ingest.ingest_prediction_files(spark, lines, scratch_path(spark, "prediction-files"))
+    verdicts = ingest.ingest_prediction_files(spark, lines, scratch_path(spark, "prediction-files"))
+    return verdicts.drop(*OPTIONAL_HEADERS)
+
+
+def prediction_files_to_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book of the scoring tool's files: each customer's last usable line, with drawn rates."""
+    lines = table_path(data_dir, "prediction_lines")
+    book = from_files.value_scorer_output(spark, lines, scratch_path(spark, "book-from-files"))
+    origin = ("customer_id", "file_name", "line_no", "revenue_noise", "ftp_rate")
+    return book.select(*origin, *ECONOMICS, *LIFETIME_VALUE)
 
 
 def prediction_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,25 +55,27 @@ def _converted(name: str, found: str, wanted: str) -> Column:
 
 
 def holds_csv(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a ``.csv`` file or a folder of them."""
-    return path.endswith((".csv", ".csv.gz")) or exists(spark, f"{path}/*.{{csv,csv.gz}}")
+    """Whether the path is a ``.csv`` file, or a folder that has them in it or in its subfolders."""
+    if path.endswith(".parquet"):
+        return False
+    patterns = (f"{path}/{level}*.{{csv,csv.gz}}" for level in ("", "*/"))
+    return path.endswith((".csv", ".csv.gz")) or any(exists(spark, each) for each in patterns)
 
 
-def read_any(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_any(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet, or comma-separated files as text columns named by their common header.
 
-    ``multi_line`` allows line ends inside quotes, at the price of one task per file.
+    A quoted field may hold line ends, as :func:`write_csv` writes them. Such files cannot be split,
+    so each is read by one task: deliver a large table as many files.
     """
     if not holds_csv(spark, path):
         return spark.read.parquet(path)
-    return spark.read.csv(path, multiLine=multi_line, **_CSV_READING)
+    return spark.read.csv(path, multiLine=True, recursiveFileLookup=True, **_CSV_READING)
 
 
-def read_table(
-    spark: SparkSession, path: str, schema: Schema, multi_line: bool = False
-) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read Parquet or comma-separated files under a declared schema."""
-    return conform(read_any(spark, path, multi_line), schema)
+    return conform(read_any(spark, path), schema)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -41,13 +41,20 @@ def scattered(spark) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_tables(sample_folder) -> str:
+    return f"{sample_folder}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_tables(sample_folder) -> str:
+    return f"{sample_folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -1,18 +1,29 @@
 """Delivered files: loading them, loading them again, and using them as job inputs."""
 
+import json
+from datetime import date
+
 import pytest
 
-from bookvalue.plans import ingest
-from bookvalue.plans.campaign import build_modelling_table
-from bookvalue.plans.inputs import read_book, read_contacts, read_lines, read_predictions
-from bookvalue.sources.schemas import ACCOUNTS, BOOK
+from bookvalue.models.boosting import BoostingSettings
+from bookvalue.models.churn import ForestSettings
+from bookvalue.plans import dashboard, from_files, ingest, training, valuation
+from bookvalue.plans.campaign import build_modelling_table, encode_features
+from bookvalue.plans.inputs import (
+    contacts_since,
+    read_book,
+    read_contacts,
+    read_lines,
+    read_predictions,
+)
+from bookvalue.sources.schemas import ACCOUNTS, BOOK, PREDICTIONS
 from bookvalue.sources.tables import MissingColumnsError, read_table, table_path
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import CAMPAIGN_HEADER, PREDICTION_HEADER, campaign_line
+from tests.samples import CAMPAIGN_HEADER, PREDICTION_HEADER, campaign_line, prediction, write
 
 
 def deliver(path, *lines: str) -> str:
-    path.parent.mkdir(exist_ok=True)
+    path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("\r\n".join(lines))
     return str(path)
 
@@ -27,12 +38,13 @@ def test_a_second_load_adds_only_new_files(spark, tmp_path):
 
     loaded = ingest.campaign_lines(spark, output)
     records = loaded.records().select("file_name", "line_no", "age")
-    assert_same_rows(records, [("a.csv", 2, 30), ("b.csv", 2, 31)])
+    first, second = f"file:{files}/a.csv", f"file:{files}/b.csv"
+    assert_same_rows(records, [(first, 2, 30), (second, 2, 31)])
     assert_same_rows(
         loaded.quarantine(),
         [
-            ("a.csv", 4, "bad", "age is not a 32-bit integer", broken),
-            ("b.csv", 3, "bad", "2 fields instead of 17", "1;2"),
+            (first, 4, "bad", "age is not a 32-bit integer", broken),
+            (second, 3, "bad", "2 fields instead of 17", "1;2"),
         ],
     )
 
@@ -54,7 +66,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, tmp_path)
     session.conf.set("spark.sql.files.maxPartitionBytes", "400")
     numbers = range(1, 1001)
     lines = read_lines(session, deliver(tmp_path / "long.csv", *map(str, numbers)))
-    assert_same_rows(lines, [("long.csv", number, str(number)) for number in numbers])
+    assert_same_rows(lines, [(f"file:{tmp_path}/long.csv", n, str(n)) for n in numbers])
 
 
 def test_the_marketing_export_is_a_job_input_in_file_order(spark, tmp_path):
@@ -92,3 +104,71 @@ def test_comma_separated_columns_are_found_by_name(spark, tmp_path):
     row = read_table(spark, path, ACCOUNTS).first()
     assert (row.customer_id, row.credit_score, row.age, row.country) == ("0042", None, 40, "Spain")
     assert row.tenure is None
+
+
+def test_files_with_the_same_name_are_all_loaded_and_trained_on(spark, tmp_path):
+    files, output = tmp_path / "files", str(tmp_path / "out")
+    lines = [campaign_line(age=str(age), y='"yes"' if age % 2 else '"no"') for age in range(7)]
+    january = deliver(files / "2025-01" / "export.csv", CAMPAIGN_HEADER, *lines[:3])
+    ingest.ingest_campaign_files(spark, january, output)
+    deliver(files / "2025-02" / "export.csv", CAMPAIGN_HEADER, "1;2", *lines[3:])
+    offers = from_files.recommend_from_files(spark, str(files), output, BoostingSettings(trees=1))
+    expected = [(f"C10000{age}", age, line) for age, line in enumerate([2, 3, 4, 3, 4, 5, 6])]
+    assert_same_rows(offers.select("customer_id", "age", "line_no"), expected)
+    assert sorted(rows_of(offers, "opportunity_rank")) == [(rank,) for rank in range(1, 8)]
+
+
+def test_scorer_files_with_the_same_name_become_a_book(spark, tmp_path):
+    def backwards(line: str) -> str:
+        return ",".join(reversed(line.split(",")))
+
+    header, line = f"{PREDICTION_HEADER},GENDER", "K1,Dual,650,10,20,2,1,1,0.8,Male"
+    deliver(tmp_path / "files/a/scores.csv", header, line, line.replace("K1", "K2"), line[2:])
+    later = [header, line.replace(",10,", ",99,"), line.replace("K1", "K2").replace("0.8", "80")]
+    deliver(tmp_path / "files/b/scores.csv", *map(backwards, later))
+    book = from_files.value_scorer_output(spark, f"{tmp_path}/files/*/scores.csv", str(tmp_path))
+
+    found = book.select("customer_id", "line_no", "balance", "estimated_salary", "gender")
+    assert_same_rows(found, [("K1", 2, 99.0, 20.0, "Male"), ("K2", 3, 10.0, 20.0, "Male")])
+    reasons = rows_of(spark.read.parquet(f"{tmp_path}/rejected.parquet"), "reason")
+    assert sorted(reason.split()[0] for (reason,) in reasons) == [
+        "customer_id",
+        "prediction_confidence",
+    ]
+    assert_same_rows(read_book(spark, f"{tmp_path}/book.csv").select(*BOOK), book.select(*BOOK))
+    assert json.loads((tmp_path / "summary.json").read_text())["negative_accounts"] == 2
+
+
+def test_the_churn_scorers_output_is_valued_only_with_drawn_rates(spark, odd_tables, tmp_path):
+    accounts, output = table_path(odd_tables, "churn_accounts"), str(tmp_path)
+    scored = valuation.score_churn(spark, accounts, output, ForestSettings(trees=2, depth=2))
+    predictions = f"{output}/{valuation.CHURN_PREDICTIONS}"
+    with pytest.raises(MissingColumnsError, match="revenue_noise, ftp_rate"):
+        valuation.build_book(spark, predictions, output)
+    assert from_files.value_scorer_output(spark, predictions, output).count() == scored.count()
+
+
+def test_a_rate_that_the_export_supplies_is_not_drawn_again(spark, tmp_path):
+    lines = (f"{PREDICTION_HEADER},FTP_RATE", "K1,Dual,650,10,20,2,1,1,0.8,0.5")
+    row = read_predictions(spark, deliver(tmp_path / "scores.csv", *lines)).first()
+    assert row.ftp_rate == 0.5 and row.revenue_noise > 0
+
+
+def test_a_book_with_a_line_break_in_a_label_reads_back_unchanged(spark, tmp_path):
+    rows = [prediction("K1", credit_tier='two\nlines, "quoted"'), prediction("K2")]
+    predictions = write(tmp_path / "in.parquet", PREDICTIONS, rows)
+    book = valuation.build_book(spark, predictions, str(tmp_path))
+    assert_same_rows(read_book(spark, f"{tmp_path}/book.csv").select(*BOOK), book.select(*BOOK))
+    assert dashboard.explore_book(spark, f"{tmp_path}/book.csv", str(tmp_path)).count() == 2
+
+
+def test_date_options_are_refused_where_they_would_drop_every_contact(spark, odd_tables, tmp_path):
+    export, output = deliver(tmp_path / "in.csv", CAMPAIGN_HEADER, campaign_line()), str(tmp_path)
+    day = date(2000, 1, 1)
+    for job in (training.train_models, encode_features):
+        with pytest.raises(ValueError, match="cannot be chosen by date"):
+            job(spark, export, output, day)
+        with pytest.raises(ValueError, match="nothing to learn from"):
+            job(spark, table_path(odd_tables, "campaign_contacts"), output, day)
+    with pytest.raises(ValueError, match="cannot be chosen by date"):
+        contacts_since(read_contacts(spark, export), day)
