@@ -149,8 +149,9 @@ def _repeated_words(words: Column, width: int) -> Column:
     """
     firsts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
 
-    def window(at: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, at + 1, width))
+    def window(at: Column) -> list[Column]:
+        # A slice would copy all the words for every window.
+        return [words[at + offset] for offset in range(width)]
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -164,9 +165,10 @@ def _repeated_words(words: Column, width: int) -> Column:
             F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(width)))
         )
 
-    hashes = F.transform(firsts, lambda _, at: F.xxhash64(window(at)))
+    hashes = F.transform(firsts, lambda _, at: F.xxhash64(*window(at)))
     entries = F.transform(
-        firsts, lambda _, at: F.struct(window(at).alias("words"), at.alias("start"))
+        firsts,
+        lambda _, at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("start")),
     )
     exact = let(let(F.sort_array(entries), repeated_starts), covered)
     return F.when(let(hashes, _surplus) > 0, exact).otherwise(0)
