@@ -8,10 +8,13 @@ share an id become one. Null is a source like any other, further columns pass th
 their names, and an empty table gives an empty mix.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bookvalue.llm import decontamination, mixing, near_duplicates, passages, quality
 from bookvalue.llm.queries import read, standard_mix_plan, trusted_ids
+from bookvalue.session import build_session
 from bookvalue.sources.scratch import scratch_path
 from bookvalue.sources.tables import write_table
 
@@ -56,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), scratch_path(spark, name))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="a folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="where to write the mix; it must not exist yet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
