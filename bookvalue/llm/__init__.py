@@ -2,6 +2,8 @@
 
 Operators take and return DataFrames. Documents have an integer ``doc_id`` and a ``text``; other
 columns are never read unless an operator names them, so their names cannot clash with its own.
+Texts are processed whole, however long, and an empty table gives an empty result.
+
 Nothing else in the library depends on this package.
 """
 
