@@ -119,9 +119,8 @@ def read_book(spark: SparkSession, path: str) -> DataFrame:
     if holds_csv(spark, path):
         numbers = [name for name, kind in BOOK.items() if kind != "string"]
         rows = with_probabilities(coerce_numbers(_with_library_names(rows), numbers))
-        whole = [name for name in rows.columns if BOOK.get(name) == "int"]
-        rows = rows.withColumns({name: F.col(name).try_cast("int") for name in whole})
-    return conform(rows, BOOK)
+    whole = [name for name, kind in rows.dtypes if (kind, BOOK.get(name)) == ("double", "int")]
+    return conform(rows.withColumns({name: F.col(name).try_cast("int") for name in whole}), BOOK)
 
 
 def _with_library_names(export: DataFrame) -> DataFrame:
