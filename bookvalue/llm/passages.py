@@ -242,7 +242,8 @@ def _content_signatures(
 
 def _joined_to_earliest(windows: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "centre")
-    earliest = windows.groupBy("signature").agg(F.min(place).alias("source"))
+    # Stored first, because a join can only be split at a hot signature if it has its own stage.
+    earliest = materialize(windows.groupBy("signature").agg(F.min(place).alias("source")))
     return (
         windows.join(earliest, "signature")
         .where(place != F.col("source"))
