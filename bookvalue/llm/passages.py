@@ -186,7 +186,10 @@ def _signature_tally(settings: PassageSettings, block: Block) -> Tally:
 
 
 def _index(settings: PassageSettings, block: Block, totals: np.ndarray) -> pa.Table:
-    """The windows that can lead to a candidate, by document and with that document's tokens."""
+    """The windows that can lead to a candidate, by document and with that document's tokens.
+
+    Tokens that no passage around such a window has are blanked to 0, so that they compress away.
+    """
     (tokens, bounds), windows = _windows(settings, block)
     (holders,) = totals_of(windows.signature, totals)
 
@@ -211,7 +214,10 @@ def _index(settings: PassageSettings, block: Block, totals: np.ndarray) -> pa.Ta
     by_document = pa.StructArray.from_arrays(fields.values(), list(fields)).take(np.argsort(owner))
     listed, n_windows = np.unique(owner, return_counts=True)
     n_tokens = np.diff(bounds)[listed]
-    short_tokens = tokens[spread(bounds[listed], n_tokens)].astype(np.uint32)
+    starts = np.maximum(places["centre"] - settings.width + 1, 0)
+    ends = np.minimum(np.maximum(places["centre"], places["last"]) + settings.width, len(tokens))
+    in_reach = (tokens.astype(np.uint32) | 1) * (cover_depth(starts, ends, len(tokens)) > 0)
+    short_tokens = in_reach[spread(bounds[listed], n_tokens)]
     return pa.table(
         {
             "doc_id": block.ids[listed],
@@ -316,7 +322,7 @@ def _verified_spans(
 
 
 def _verified(settings: PassageSettings, runs: pa.RecordBatch) -> pa.RecordBatch:
-    width = settings.width
+    width, threshold = settings.width, settings.threshold
     own, own_bounds = from_binary(runs["own"], np.uint32)
     other, other_bounds = from_binary(runs["other"], np.uint32)
     own, other = sliding_window_view(own, width), sliding_window_view(other, width)
@@ -329,7 +335,8 @@ def _verified(settings: PassageSettings, runs: pa.RecordBatch) -> pa.RecordBatch
     similar = np.empty(len(run), bool)
     for start in range(0, len(run), _PASSAGES_AT_ONCE):
         some = slice(start, start + _PASSAGES_AT_ONCE)
-        similar[some] = _jaccard(own[mine[some]], other[theirs[some]]) >= settings.threshold
+        source = other[theirs[some]]
+        similar[some] = source.all(axis=1) & (_jaccard(own[mine[some]], source) >= threshold)
     similar = np.flatnonzero(similar)
     opening, closing = (similar[end] for end in consecutive_runs(similar, run[similar]))
 
