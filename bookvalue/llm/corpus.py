@@ -11,6 +11,7 @@ from bookvalue.operators.ordering import first_rows
 from bookvalue.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -39,6 +40,20 @@ def spare_name(rows: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def materialize_and_free(rows: DataFrame) -> DataFrame:
+    """Checkpoint the rows, and have Spark free the shuffles behind them at once.
+
+    Otherwise their files, as large as the corpus, stay until some later garbage collection.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def one_per_id(docs: DataFrame) -> DataFrame:
     """The documents as operators see them that refer to a document by its id.
 

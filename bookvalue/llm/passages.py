@@ -44,7 +44,14 @@ from bookvalue.llm.arrays import (
     spread,
 )
 from bookvalue.llm.blocks import Block, Blocks, Tally, tally, totals_of
-from bookvalue.llm.corpus import WORD, distinct_texts, let, one_per_id, word_count
+from bookvalue.llm.corpus import (
+    WORD,
+    distinct_texts,
+    let,
+    materialize_and_free,
+    one_per_id,
+    word_count,
+)
 from bookvalue.llm.minima import compact_windows
 from bookvalue.llm.words import AT_WHITE_SPACE, Sequences, shingle_hashes, word_hashes
 from bookvalue.sources.scratch import materialize
@@ -150,7 +157,7 @@ def _with_removals(docs: DataFrame, settings: PassageSettings) -> tuple[DataFram
     docs = one_per_id(docs)
     texts, copies, n_texts, n_bytes = distinct_texts(docs)
     blocks = Blocks.of(texts, n_texts, n_bytes).counted(partial(_signature_tally, settings))
-    indexed = materialize(blocks.apply(partial(_index, settings), _INDEXED))
+    indexed = materialize_and_free(blocks.apply(partial(_index, settings), _INDEXED))
     candidates = (
         _joined_to_earliest(indexed.select("doc_id", F.inline("windows")))
         .select("*", blocks.block_of("doc_id"))
