@@ -31,7 +31,8 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+    # A join cannot be split where it shares its stage with an aggregate.
+    return materialize(edges.groupBy("node").agg(F.min("root").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
