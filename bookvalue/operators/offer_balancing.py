@@ -168,7 +168,7 @@ class _Auction:
         contenders = self.contenders.withColumn("leaning", _leaning())
         lowest = (
             _clear_winners(contenders, pairs, self.max_value)
-            .union(_close_winners(contenders, pairs))
+            .union(_close_winners(contenders.where(~_ties_exactly()), pairs))
             .groupBy(*_PAIR)
             .agg(F.sum("customers").alias("won"))
             .where(F.col("won") >= self.needed)
@@ -200,17 +200,22 @@ def _won_up_to_value() -> Column:
     return F.sum("customers").over(rows_through(Window.partitionBy("is_housing").orderBy("value")))
 
 
+def _ties_exactly() -> Column:
+    """Whether ``own / rival`` is a power of two, at which both products are rounded alike."""
+    nearest = F.pow(2.0, F.rint(F.log2(F.try_divide("own", "rival"))))
+    return F.col("own").eqNullSafe(F.col("rival") * nearest)
+
+
 def _leaning() -> Column:
     """``own / rival``: a contender prefers their loan at the pairs with a lower ``hurdle``.
 
-    At a power of two the products tie exactly, so the leaning is moved to the tie's winner.
+    Where the products tie exactly, the leaning is moved to the side of the tie's winner.
     """
     own, rival = F.col("own"), F.col("rival")
     ratio = F.try_divide(own, rival)
-    ties_exactly = own == rival * F.pow(2.0, F.rint(F.log2(ratio)))
     tie_break = _for_loan(1 + 4 * _ROUNDING, 1 - 4 * _ROUNDING)
     unopposed = F.when(_outbids(F.lit(1), rival, F.col("is_housing")), math.inf).otherwise(0.0)
-    return F.coalesce(ratio * F.when(ties_exactly, tie_break).otherwise(1), unopposed)
+    return F.coalesce(ratio * F.when(_ties_exactly(), tie_break).otherwise(1), unopposed)
 
 
 def _clear_winners(contenders: DataFrame, pairs: DataFrame, max_value: int) -> DataFrame:
