@@ -17,6 +17,8 @@ _UNSEEN_TAGS = frozenset(
     "video".split()
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BOX_TAGS = frozenset("article center div main section td".split())
 _CLOSED_BY_NEXT_OF_KIND = frozenset("a dd dt li p td th tr".split())
 
 # Words by which class, id and role attributes commonly name page furniture, and the article.
@@ -39,6 +41,13 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 UNMARKED, IN_CONTENT, IN_ARTICLE = range(3)
 
 
+class Box(NamedTuple):
+    """An element that groups blocks. Sections, or siblings of one class, share a ``series``."""
+
+    position: tuple[int, int] = (0, 0)
+    series: int = 0
+
+
 class Block(NamedTuple):
     """``furniture`` counts the elements around the block that declare themselves furniture.
 
@@ -49,9 +58,14 @@ class Block(NamedTuple):
     link_density: float
     marking: int
     furniture: int
-    is_headline: bool
+    heading_level: int
+    box: Box
     kinship: int
 
+    @property
+    def is_headline(self) -> bool:
+        return self.heading_level == 1
+
 
 class _Element(NamedTuple):
     """An open element, with what it and its ancestors mean for the text inside it."""
@@ -61,7 +75,8 @@ class _Element(NamedTuple):
     is_unseen: bool = False
     furniture: int = 0
     is_link: bool = False
-    is_headline: bool = False
+    heading_level: int = 0
+    box: Box = Box()
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -95,7 +110,7 @@ class _BlockReader(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         if tag not in _EMPTY_TAGS:
-            self._open.append(_inside(self._open[-1], tag, dict(attrs)))
+            self._open.append(_inside(self._open[-1], tag, dict(attrs), self.getpos()))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -118,8 +133,8 @@ class _BlockReader(HTMLParser):
         parts = [part for part in self._parts if part[1].furniture <= outermost.furniture]
         text = " ".join("".join(data for data, _ in parts).split())
         linked = sum(len(" ".join(data.split())) for data, element in parts if element.is_link)
-        place = (outermost.marking, outermost.furniture, outermost.is_headline, self._kinship)
-        self.blocks.append(Block(text, linked / len(text), *place))
+        place = (outermost.marking, outermost.furniture, outermost.heading_level, outermost.box)
+        self.blocks.append(Block(text, linked / len(text), *place, self._kinship))
         self._parts = []
 
     def _close(self, tag: str) -> None:
@@ -129,7 +144,9 @@ class _BlockReader(HTMLParser):
         self._still_open = min(self._still_open, len(self._open))
 
 
-def _inside(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
+def _inside(
+    parent: _Element, tag: str, attributes: dict[str, str | None], position: tuple[int, int]
+) -> _Element:
     names = _names(attributes) if attributes and tag not in ("html", "body") else set()
     marking = UNMARKED
     if tag == "article":
@@ -140,13 +157,15 @@ def _inside(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _E
     site_header = (tag == "header" or "header" in names) and parent.marking == UNMARKED
     furniture = tag in _FURNITURE_TAGS or site_header or bool(names & _FURNITURE_NAMES)
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    kind = attributes.get("class") or (tag if tag == "section" else position)
     return _Element(
         tag,
         max(marking, parent.marking),
         parent.is_unseen or tag in _UNSEEN_TAGS or hidden,
         0 if tag == "main" else parent.furniture + furniture,
         parent.is_link or (tag == "a" and "href" in attributes),
-        parent.is_headline or tag == "h1",
+        int(tag[1]) if tag in _HEADING_TAGS else parent.heading_level,
+        Box(position, hash((parent.box.series, kind))) if tag in _BOX_TAGS else parent.box,
     )
 
 

@@ -3,11 +3,14 @@
 The first pass classifies each block alone, by link density, length and stop-word density. The
 second lets the blocks that this leaves ambiguous inherit a label from their nearest decided
 neighbours. Markup sets the scene for both: declared furniture is bad from the start, and where a
-page marks its article, the rules run inside it and its edges count as good neighbours.
+page marks its article, the rules run inside it and its edges count as good neighbours. Where it
+does not, the headline and the first pass's prose show which element holds the article.
 """
 
 import math
+import re
 import string
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -29,7 +32,17 @@ STOP_WORDS = frozenset(
     "al como con del el las lo los más no para pero por su sus una y".split()
 )
 
+# Headings that open the readers' comments, in the same languages.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*((readers?'? |user )?comments?|leave a (comment|reply)|\d (responses?|repl(y|ies))"
+    r"|kommentare?|commentaires?|comentarios?)[\W\d]*",
+    re.IGNORECASE,
+)
+_COPYRIGHT_LINE = re.compile(r"©|copyright (©|\(c\)|\d{4})", re.IGNORECASE)
+
 GOOD, NEAR_GOOD, SHORT, BAD = "good", "near good", "short", "bad"
+# Furniture in the midst of an article, such as an advert: left out, but nobody's neighbour.
+_INSERT = "insert"
 _PAGES_AT_ONCE = 256
 
 
@@ -70,19 +83,19 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = _without_wrappers(page_blocks(html))
+    blocks = _with_comments_as_furniture(_without_wrappers(page_blocks(html)), rules)
     if article := _marked_article(blocks, rules):
         blocks, labels = article, [classify(block, rules, in_article=True) for block in article]
         labels = inherit_labels(labels, edge=GOOD)
     else:
-        labels = [classify(block, rules) for block in blocks]
+        labels = _focused_on_story(blocks, [classify(block, rules) for block in blocks], rules)
         labels = inherit_labels(labels, [block.kinship for block in blocks[1:]])
     return " ".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
 
 
 def classify(block: Block, rules: BlockRules, in_article: bool = False) -> str:
     """The first pass. In a marked article, a lack of stop words raises doubt and no more."""
-    if block.furniture:
+    if block.furniture or (not in_article and _COPYRIGHT_LINE.match(block.text)):
         return BAD
     if block.link_density > rules.max_link_density:
         return NEAR_GOOD if in_article and block.is_headline else BAD
@@ -97,7 +110,7 @@ def classify(block: Block, rules: BlockRules, in_article: bool = False) -> str:
 
 
 def inherit_labels(labels: list[str], kinships: Sequence[int] = (), edge: str = BAD) -> list[str]:
-    """The second pass, which leaves only good and bad; ``edge`` lies beyond both ends.
+    """The second pass, which leaves nothing ambiguous; ``edge`` lies beyond both ends.
 
     First the near-good blocks and then the short ones take the label of the decided neighbour that
     is nearer in the page's tree, going by the ``kinships`` between consecutive blocks. Between
@@ -137,6 +150,82 @@ def _without_wrappers(blocks: list[Block]) -> list[Block]:
     return [block._replace(furniture=max(block.furniture - wrappers, 0)) for block in blocks]
 
 
+def _with_comments_as_furniture(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """After some running text, a heading such as "3 Comments" declares its section furniture.
+
+    The section ends with its element, at a headline, or at a heading of its own box and level.
+    """
+    marked, after_text, opener, depth = [], False, None, 0
+    for block, following in zip(blocks, [*blocks[1:], None]):
+        if opener:
+            is_peer = block.box == opener.box and 0 < block.heading_level <= opener.heading_level
+            if block.kinship < depth or block.is_headline or is_peer:
+                opener = None
+        if block.is_headline:
+            after_text = False
+        elif len(block.text) >= rules.short_length:
+            after_text = after_text or not block.furniture
+        elif after_text and block.heading_level and _COMMENTS_HEADING.fullmatch(block.text):
+            opener, depth = block, following.kinship if following else 0
+        marked.append(block._replace(furniture=block.furniture + 1) if opener else block)
+    return marked
+
+
+def _focused_on_story(blocks: list[Block], labels: list[str], rules: BlockRules) -> list[str]:
+    """The first pass's labels, revised for a page that does not mark its article.
+
+    The story's paragraphs are good, and what lies between its headline and the last of them is
+    judged as in a marked article. Given a headline, all outside the element around these is bad.
+    """
+    paragraphs = _story_paragraphs(blocks, labels, rules)
+    if not paragraphs:
+        return labels
+    headlines = _headlines(blocks[: min(paragraphs)])
+    first = start = max(headlines, default=min(paragraphs))
+    last = end = max(paragraphs)
+    if headlines:
+        depth = min(block.kinship for block in blocks[first + 1 : last + 1])
+        while start > 0 and blocks[start].kinship >= depth:
+            start -= 1
+        while end + 1 < len(blocks) and blocks[end + 1].kinship >= depth:
+            end += 1
+
+    def revised(at: int, block: Block) -> str:
+        if not start <= at <= end:
+            return BAD if headlines else labels[at]
+        if block.furniture:
+            return _INSERT if at > first else BAD
+        if at in paragraphs:
+            return GOOD
+        return classify(block, rules, in_article=True) if first <= at <= last else labels[at]
+
+    return [revised(at, block) for at, block in enumerate(blocks)]
+
+
+def _story_paragraphs(blocks: list[Block], labels: list[str], rules: BlockRules) -> set[int]:
+    """From the first headline on, the running text of the box with most prose and of its series."""
+    considered = range(min(_headlines(blocks), default=0), len(blocks))
+    running = [
+        at
+        for at in considered
+        if len(blocks[at].text) >= rules.short_length
+        and blocks[at].link_density <= rules.max_link_density
+        and not (blocks[at].furniture or blocks[at].heading_level)
+        and not _COPYRIGHT_LINE.match(blocks[at].text)
+    ]
+    prose = Counter()
+    for at in running:
+        prose[blocks[at].box] += len(blocks[at].text) * (labels[at] != BAD)
+    if not prose.total():
+        return set()
+    series = max(prose, key=prose.get).series
+    return {at for at in running if blocks[at].box.series == series}
+
+
+def _headlines(blocks: list[Block]) -> list[int]:
+    return [at for at, block in enumerate(blocks) if block.is_headline and not block.furniture]
+
+
 def _marked_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
     """The blocks that the markup calls the article, unless they look like mere teasers.
 

@@ -48,6 +48,39 @@ def test_short_blocks_follow_the_neighbour_that_is_nearer_in_the_tree():
     assert main_text(page) == f"Monday. {PROSE} The end."
 
 
+def test_adverts_between_unmarked_paragraphs_take_none_with_them():
+    paragraphs = ["Monday.", PROSE, KEYWORDS, PROSE[:100], "The end."]
+    story = "".join(f'<p>{text}</p><div class="ad">Buy now</div>' for text in paragraphs)
+    page = f"<nav>{MENU}</nav><div><h1>Rivers</h1>{story}</div><footer>Since 1999</footer>"
+    assert main_text(page).split() == " ".join(["Rivers", *paragraphs]).split()
+
+
+def test_prose_outside_the_element_of_headline_and_story_goes():
+    other = PROSE.replace("river", "shop")
+    story = f"<div class=b1><h1>Rivers</h1><p>{PROSE}<p>{PROSE}</div>"
+    page = f"<div class=a1>{other * 3}</div><div>{story}<div class=b2><p>{other}</div></div>"
+    assert main_text(page) == f"Rivers {PROSE} {PROSE}"
+
+
+@pytest.mark.parametrize("box", ["<section>{}</section>", "<div class=part>{}</div>"])
+def test_a_story_goes_on_through_boxes_of_one_kind(box):
+    parts = [f"<h1>Rivers</h1><p>{PROSE}<p>{PROSE}", f"<h2>Later</h2><p>{PROSE}"]
+    page = f"{MENU}{''.join(map(box.format, parts))}<p>© 1999 {PROSE}"
+    assert main_text(page) == f"Rivers {PROSE} {PROSE} Later {PROSE}"
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("heading", ["Comments (2)", "12 Replies", "Leave a reply", "Kommentare"])
+def test_comments_are_known_by_their_heading(tag, heading):
+    comments = f"<h3>{heading}</h3>" + f"<div><h3>Kim</h3><p>{PROSE * 2}</div>" * 2
+    page = f"{MENU}<{tag}><h1>Rivers</h1><p>{PROSE}{comments}<h2>Later</h2><p>{PROSE}</{tag}>"
+    assert main_text(page) == f"Rivers {PROSE} Later {PROSE}"
+
+
+def test_a_count_of_comments_above_the_story_hides_nothing():
+    assert PROSE in main_text(f"<article><h1>Rivers</h1><h4>3 Comments</h4><p>{PROSE}</article>")
+
+
 def test_a_form_around_the_whole_page_hides_nothing():
     article = "<article><h1>Title</h1><p>Text.<aside>Also</aside></article>"
     assert main_text(f"<form><nav>Menu</nav>{article}</form><footer>End</footer>") == "Title Text."
