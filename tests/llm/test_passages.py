@@ -100,6 +100,14 @@ def test_odd_texts_copies_and_a_passage_that_most_texts_share(scattered):
     assert (found[6].text, found[10].text) == ("la " * 50, "")
 
 
+def test_a_long_text_with_a_passage_on_every_page(spark):
+    passage = Writer().text(50)
+    pages = [" ".join(f"page{page}word{word}" for word in range(50)) for page in range(1_000)]
+    (found,) = repeated_passages(documents(spark, [f" {passage}\n".join(pages)])).collect()
+    assert len(found.spans) == len(pages) - 2
+    assert found.text == f"{pages[0]} {passage}\n{' '.join(pages[1:])}"
+
+
 def test_the_sample_documents(spark, small_tables, sample_texts):
     found = by_id(queries.repeated_passages(spark, small_tables))
     exact = exact_repeats(sample_texts)
