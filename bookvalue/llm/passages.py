@@ -9,10 +9,13 @@ earlier passage if the Jaccard similarity of their tokens reaches the threshold.
    and an alignment. A passage shared by any number of texts thus makes one row per text.
 3. The intervals of joined windows are intersected across the hash functions. A passage that lies in
    ``min_votes`` of them is verified against each source that they name.
+4. Unlike texts can stand in front of the true source. So a passage that has the votes but is like
+   none of these sources is searched among all earlier ones: :mod:`~bookvalue.llm.passage_search`.
 
-Near copies are found with high probability, and exact copies always: where a passage's min-hashes
-are all so common that other texts could stand in front of its true source, its whole content
-serves as one more signature.
+A copy that shares ``min_votes`` min-hashes with its source is thus always found, whatever other
+texts hold them: near copies do so with high probability, and exact copies always. Where a passage's
+min-hashes are all common, its whole content serves as one more signature, which spares exact copies
+the last step.
 """
 
 from collections.abc import Iterator
@@ -53,14 +56,16 @@ from bookvalue.llm.corpus import (
     word_count,
 )
 from bookvalue.llm.minima import compact_windows
+from bookvalue.llm.passage_search import Search, repeats_among, search_keys
 from bookvalue.llm.words import AT_WHITE_SPACE, Sequences, shingle_hashes, word_hashes
 from bookvalue.sources.scratch import materialize
 
 _INDEXED = (
-    "doc_id long, tokens binary, "
+    "doc_id long, tokens binary, keys binary, "
     "windows array<struct<signature long, first int, last int, centre int, votes int>>"
 )
 _CANDIDATES = "doc_id long, first int, last int, source_id long, shift int"
+_VERIFIED = f"{spans.SPAN_ROWS}, first int, last int"
 # With fewer holders than this, a signature can only join a passage to its exact copy.
 _COMMON = 3
 _PIECE_TOKENS = 1 << 16
@@ -69,7 +74,10 @@ _PASSAGES_AT_ONCE = 2048
 
 @dataclass(frozen=True)
 class PassageSettings:
-    """With the defaults, a passage at the threshold gets enough votes 99 times in 100."""
+    """With the defaults, a passage at the threshold gets enough votes 99 times in 100.
+
+    ``tile_runs`` is the size of a tile's side. It limits memory and never changes the result.
+    """
 
     passage_words: int = 50
     shingle_words: int = 5
@@ -77,12 +85,17 @@ class PassageSettings:
     hashes: int = 8
     min_votes: int = 4
     seed: int = 42
+    tile_runs: int = 512
 
     @property
     def width(self) -> int:
         """The tokens in a passage."""
         return self.passage_words - self.shingle_words + 1
 
+    @property
+    def search(self) -> Search:
+        return Search(self.passage_words, self.width, self.threshold, self.tile_runs)
+
 
 class _Windows(NamedTuple):
     """The passages that start at ``first .. last`` have this signature, owed to ``centre``."""
@@ -157,17 +170,41 @@ def _with_removals(docs: DataFrame, settings: PassageSettings) -> tuple[DataFram
     docs = one_per_id(docs)
     texts, copies, n_texts, n_bytes = distinct_texts(docs)
     blocks = Blocks.of(texts, n_texts, n_bytes).counted(partial(_signature_tally, settings))
+    blocks = blocks.counted(partial(_token_tally, settings))
     indexed = materialize_and_free(blocks.apply(partial(_index, settings), _INDEXED))
-    candidates = (
-        _joined_to_earliest(indexed.select("doc_id", F.inline("windows")))
+    candidates = materialize_and_free(
+        _joined_to_earliest(indexed.select("doc_id", F.inline("windows")), settings.passage_words)
         .select("*", blocks.block_of("doc_id"))
         .groupBy("block")
         .applyInArrow(lambda joined: _candidates(settings, joined), _CANDIDATES)
     )
-    repeats = _with_tokens(candidates, indexed, settings.width).mapInArrow(
-        partial(_verified_spans, settings), spans.SPAN_ROWS
+    apart = (F.col("source_id") != F.col("doc_id")) | (-F.col("shift") >= settings.passage_words)
+    verified = materialize_and_free(
+        _with_tokens(candidates.where(apart), indexed, settings.width).mapInArrow(
+            partial(_verified_spans, settings), _VERIFIED
+        )
+    )
+    tried = _tried(candidates, verified, settings.passage_words)
+    further = repeats_among(tried, indexed.select("doc_id", "keys"), settings.search)
+    return spans.with_removals(docs, verified.drop("first", "last").union(further), copies)
+
+
+def _tried(candidates: DataFrame, verified: DataFrame, passage_words: int) -> DataFrame:
+    """By document, the starts of the passages ``wanted`` for their votes, and of those ``settled``.
+
+    A passage is settled if it has a source, or if all its words are removed anyway.
+    """
+
+    def starts_inside(span: Column) -> Column:
+        return span.withField("end", F.greatest(span["start"], span["end"] - passage_words + 1))
+
+    runs = F.collect_list(F.struct(F.col("first").alias("start"), (F.col("last") + 1).alias("end")))
+    found = verified.groupBy("doc_id").agg(
+        runs.alias("runs"), F.collect_list(F.struct("start", "end")).alias("spans")
     )
-    return spans.with_removals(docs, repeats, copies)
+    removed = F.transform(spans.merged(F.col("spans")), starts_inside)
+    settled = found.select("doc_id", F.concat("runs", removed).alias("settled"))
+    return candidates.groupBy("doc_id").agg(runs.alias("wanted")).join(settled, "doc_id", "left")
 
 
 def _windows(settings: PassageSettings, block: Block) -> tuple[Sequences, _Windows]:
@@ -192,20 +229,43 @@ def _signature_tally(settings: PassageSettings, block: Block) -> Tally:
     return tally(np.repeat(windows.signature, np.where(windows.is_tied, _COMMON, 1)))
 
 
-def _index(settings: PassageSettings, block: Block, totals: np.ndarray) -> pa.Table:
-    """The windows that can lead to a candidate, by document and with that document's tokens.
+def _depth(windows: _Windows, chosen: np.ndarray, size: int) -> np.ndarray:
+    return cover_depth(windows.first[chosen], windows.last[chosen] + 1, size)
 
-    Tokens that no passage around such a window has are blanked to 0, so that they compress away.
-    """
+
+def _useful(
+    settings: PassageSettings, windows: _Windows, holders: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows can lead to a candidate, and which tokens the passages around those have."""
+    promising = bounds_of(_depth(windows, holders > 1, bounds[-1]) >= settings.min_votes)
+    useful = (holders > 1) & (promising[windows.last + 1] > promising[windows.first])
+    centre, last = windows.centre[useful], windows.last[useful]
+    owner = owners_at(bounds, centre)
+    starts = np.maximum(centre - settings.width + 1, bounds[owner])
+    ends = np.minimum(np.maximum(centre, last) + settings.width, bounds[owner + 1])
+    return useful, cover_depth(starts, ends, bounds[-1]) > 0
+
+
+def _token_tally(settings: PassageSettings, block: Block, totals: np.ndarray) -> Tally:
     (tokens, bounds), windows = _windows(settings, block)
     (holders,) = totals_of(windows.signature, totals)
+    return tally(tokens[_useful(settings, windows, holders, bounds)[1]])
 
-    def depth(chosen: np.ndarray) -> np.ndarray:
-        return cover_depth(windows.first[chosen], windows.last[chosen] + 1, len(tokens))
 
-    promising = bounds_of(depth(holders > 1) >= settings.min_votes)
-    useful = (holders > 1) & (promising[windows.last + 1] > promising[windows.first])
-    common = np.flatnonzero(depth(holders >= _COMMON) == settings.hashes)
+def _index(
+    settings: PassageSettings, block: Block, totals: np.ndarray, token_totals: np.ndarray
+) -> pa.Table:
+    """The windows that can lead to a candidate, by document and with its tokens and search keys.
+
+    Tokens that no passage around such a window has are blanked to 0, so that they compress away.
+    """
+    (tokens, bounds), windows = _windows(settings, block)
+    (holders,) = totals_of(windows.signature, totals)
+    useful, in_reach = _useful(settings, windows, holders, bounds)
+    counts = np.zeros(len(tokens), np.int64)
+    (counts[in_reach],) = totals_of(tokens[in_reach], token_totals)
+    keys = search_keys(settings.search, Sequences(tokens, bounds), counts)
+    common = np.flatnonzero(_depth(windows, holders >= _COMMON, len(tokens)) == settings.hashes)
     content, common = _content_signatures(settings, Sequences(tokens, bounds), common)
 
     places = {
@@ -221,14 +281,13 @@ def _index(settings: PassageSettings, block: Block, totals: np.ndarray) -> pa.Ta
     by_document = pa.StructArray.from_arrays(fields.values(), list(fields)).take(np.argsort(owner))
     listed, n_windows = np.unique(owner, return_counts=True)
     n_tokens = np.diff(bounds)[listed]
-    starts = np.maximum(places["centre"] - settings.width + 1, 0)
-    ends = np.minimum(np.maximum(places["centre"], places["last"]) + settings.width, len(tokens))
-    in_reach = (tokens.astype(np.uint32) | 1) * (cover_depth(starts, ends, len(tokens)) > 0)
-    short_tokens = in_reach[spread(bounds[listed], n_tokens)]
+    stored = spread(bounds[listed], n_tokens)
+    short_tokens = ((tokens.astype(np.uint32) | 1) * in_reach)[stored]
     return pa.table(
         {
             "doc_id": block.ids[listed],
             "tokens": binary_column(short_tokens, bounds_of(n_tokens)),
+            "keys": binary_column(keys[stored], bounds_of(n_tokens)),
             "windows": list_column(by_document, bounds_of(n_windows)),
         }
     )
@@ -253,13 +312,14 @@ def _content_signatures(
     return content[needed], starts[needed]
 
 
-def _joined_to_earliest(windows: DataFrame) -> DataFrame:
+def _joined_to_earliest(windows: DataFrame, passage_words: int) -> DataFrame:
+    """The windows with an earlier holder. One that is longer than a passage can be its own."""
     place = F.struct("doc_id", "centre")
     # Stored first, because a join can only be split at a hot signature if it has its own stage.
     earliest = materialize(windows.groupBy("signature").agg(F.min(place).alias("source")))
     return (
         windows.join(earliest, "signature")
-        .where(place != F.col("source"))
+        .where((place != F.col("source")) | (F.col("last") - F.col("first") >= passage_words))
         .selectExpr(
             "doc_id",
             "first",
@@ -283,8 +343,7 @@ def _candidates(settings: PassageSettings, joined: pa.Table) -> pa.Table:
 
     alignments = opens_run(doc_id, source_id, shift)
     leader = np.flatnonzero(alignments)[np.cumsum(alignments) - 1]
-    apart = (source_id != doc_id) | (-shift >= settings.passage_words)
-    named = np.sort(spread((leader * size + base + first)[apart], (last - first + 1)[apart]))
+    named = np.sort(spread(leader * size + base + first, last - first + 1))
     row, at = np.divmod(named[opens_run(named)], size)
     enough = depth[at] >= settings.min_votes
     row, at = row[enough], (at - base[row])[enough].astype(np.int32)
@@ -353,8 +412,15 @@ def _verified(settings: PassageSettings, runs: pa.RecordBatch) -> pa.RecordBatch
     at = runs["first"].to_numpy()[run] + offset
     start = at[opening] + shared_tokens(opening).argmax(axis=1)
     end = at[closing] + settings.passage_words - shared_tokens(closing)[:, ::-1].argmax(axis=1)
-    doc_id = runs["doc_id"].take(run[opening])
-    return pa.record_batch({"doc_id": doc_id, "start": np.int32(start), "end": np.int32(end)})
+    return pa.record_batch(
+        {
+            "doc_id": runs["doc_id"].take(run[opening]),
+            "start": np.int32(start),
+            "end": np.int32(end),
+            "first": np.int32(at[opening]),
+            "last": np.int32(at[closing]),
+        }
+    )
 
 
 def _jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:

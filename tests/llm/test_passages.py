@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 from bookvalue.llm import queries
-from bookvalue.llm.passages import remove_repeated_passages, repeated_passages
+from bookvalue.llm.passages import PassageSettings, remove_repeated_passages, repeated_passages
 from tests.llm.corpora import (
     Writer,
     by_id,
@@ -81,6 +81,35 @@ def test_an_exact_repeat_is_found_although_earlier_texts_hold_all_its_shingles(s
     assert (found[20].n_removed, found[21].text) == (0, "two three four")
 
 
+@pytest.mark.parametrize("tiling", [{}, {"tile_runs": 2}])
+def test_near_copies_behind_frequent_lines_are_found(scattered, tiling):
+    # Boilerplate made up for the test: lines occur apart, then together, then with a word changed.
+    writer, texts, copies = Writer(), [], []
+    for _ in range(6):
+        passage = writer.words(50)
+        for line in (passage[:25], passage[25:], passage[15:35]) * 3:
+            texts.append(" ".join(writer.words(30) + line + writer.words(30)))
+        for line in (passage[:35], passage[15:]):
+            texts.append(" ".join(writer.words(8) + line + writer.words(8)))
+        texts.append(" ".join(passage))
+        for at in (0, 3, 12, 24, 37, 49):
+            copies.append(len(texts))
+            texts.append(" ".join([*passage[:at], f"changed{len(texts)}", *passage[at + 1 :]]))
+    texts = dict(enumerate(texts))
+    found = by_id(repeated_passages(documents(scattered, texts), PassageSettings(**tiling)))
+    near = near_repeats(texts)
+    assert sorted(near) == copies
+    assert {n: positions(row.spans) for n, row in found.items() if row.spans} == near
+
+
+def test_a_near_copy_within_a_text_that_repeats_one_line(spark):
+    words = Writer().words(24) * 10
+    words[150] = "changed"
+    texts = {0: " ".join(words)}
+    (found,) = repeated_passages(documents(spark, texts)).collect()
+    assert positions(found.spans) == near_repeats(texts)[0] == set(range(50, 240))
+
+
 def test_odd_texts_copies_and_a_passage_that_most_texts_share(scattered):
     writer = Writer()
     shared = writer.text(55)
