@@ -6,15 +6,12 @@ dealt into blocks of a few megabytes instead. A block counts its own keys and se
 to buckets by hash range. A bucket adds up what all blocks sent and answers each with its totals in
 the order asked, so keys travel one way only. A key that is everywhere costs one entry per block.
 
-With very many blocks, each would have too little for each bucket to pack. Then it asks a few relays
-instead, which add up what a group of blocks has for a range of buckets and ask on their behalf.
-Keys travel as 48 bits within their hash range, so about one in 10**8 shares its count with another;
-behind relays, at 100 TB, about one in 10**5.
+Keys travel whole, so the counts are the same for any number of blocks. They are sent as the steps
+from one to the next, whose top two bytes are nearly always 0 and compress away.
 
 Blocks depend on nothing but the ids, so a retried task asks and is answered the same.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
@@ -24,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookvalue.llm.arrays import GOLDEN, binary_column, from_binary, run_bounds
+from bookvalue.llm.arrays import binary_column, from_binary, run_bounds
 from bookvalue.llm.corpus import text_bytes
 from bookvalue.operators.joins import union_all
 
@@ -34,7 +31,7 @@ _ROW_BYTES = 64
 # Counts travel as one byte; this value says that the count is in a second, wide column.
 _LARGE = 255
 _ANSWER = "block long, bucket long, small binary, large binary"
-_QUESTION = f"{_ANSWER}, low binary, high binary"
+_QUESTION = f"{_ANSWER}, low binary, middle binary, high binary"
 
 
 class Block(NamedTuple):
@@ -73,7 +70,6 @@ class Blocks:
     docs: DataFrame
     count: int
     answers: tuple[DataFrame, ...] = ()
-    most_without_relays: int = 1 << 15
 
     @classmethod
     def of(cls, docs: DataFrame, n_docs: int, n_bytes: int) -> Self:
@@ -86,13 +82,12 @@ class Blocks:
 
     def counted(self, take_tally: Callable[..., Tally]) -> Self:
         """Add up ``take_tally(block, *earlier_totals)`` over all blocks."""
-        relayed, number = self.count > self.most_without_relays, len(self.answers)
-        buckets = math.isqrt(self.count) + 1 if relayed else self.count
+        buckets, number = self.count, len(self.answers)
         questions = self.apply(
             lambda block, *totals: _questions(block.rows, take_tally(block, *totals), buckets),
             _QUESTION,
         )
-        answers = _answered_by_relays(questions, buckets) if relayed else _answered(questions)
+        answers = questions.groupBy("bucket").applyInArrow(lambda asked: _answers(asked), _ANSWER)
         return replace(self, answers=(*self.answers, answers.withColumn("tally", F.lit(number))))
 
     def apply(self, work: Callable[..., pa.Table], schema: str) -> DataFrame:
@@ -117,58 +112,40 @@ def _block(rows: pa.Table) -> Block:
     return Block(rows["doc_id"].to_numpy(), rows["text"].to_pylist(), rows)
 
 
-def _answered(questions: DataFrame) -> DataFrame:
-    return questions.groupBy("bucket").applyInArrow(lambda asked: _answers(asked), _ANSWER)
-
-
-def _answered_by_relays(questions: DataFrame, fan_out: int) -> DataFrame:
-    """A relay is a bucket to ``fan_out`` blocks, and a block to ``fan_out`` buckets."""
-
-    def ask_onwards(asked: pa.Table) -> pa.Table:
-        keys, counts, _ = _unpacked(asked)
-        first_bucket = asked["bucket"][0].as_py() * fan_out
-        return _questions(asked, tally(keys, *counts), fan_out, first_bucket)
-
-    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
-        asked = asked.drop_columns("block").rename_columns({"asker": "block"})
-        return _answers(asked, _unpacked_counts(answers.sort_by("bucket")))
-
-    relay = F.floor(F.col("asker") / fan_out) * fan_out + F.col("bucket")
-    relays = questions.withColumnRenamed("block", "asker").withColumn("block", relay)
-    answers = _answered(relays.groupBy("block").applyInArrow(ask_onwards, _QUESTION))
-    answered = relays.groupBy("block").cogroup(answers.groupBy("block"))
-    return answered.applyInArrow(pass_back, _ANSWER)
-
-
-def _questions(asker: pa.Table, own: Tally, buckets: int, first_bucket: int = 0) -> pa.Table:
-    """A row per bucket. The top bits of a key choose its bucket, where its low 48 identify it."""
+def _questions(asker: pa.Table, own: Tally, buckets: int) -> pa.Table:
+    """A row per bucket, which the top bits of a key choose. Each row's first step is from 0."""
     bucket = ((own.keys >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
     bounds = run_bounds(bucket)
+    steps = own.keys - np.roll(own.keys, 1)
+    steps[bounds[:-1]] = own.keys[bounds[:-1]]
     return pa.table(
         {
             "block": np.full(len(bounds) - 1, asker["block"][0].as_py()),
-            "bucket": first_bucket + bucket[bounds[:-1]],
+            "bucket": bucket[bounds[:-1]],
             **_packed_counts(own.counts, bounds),
-            "low": binary_column(own.keys.astype(np.uint32), bounds),
-            "high": binary_column((own.keys >> 32).astype(np.uint16), bounds),
+            "low": binary_column(steps.astype(np.uint32), bounds),
+            "middle": binary_column((steps >> 32).astype(np.uint16), bounds),
+            "high": binary_column((steps >> 48).astype(np.uint16), bounds),
         }
     )
 
 
 def _unpacked(questions: pa.Table) -> tuple[np.ndarray, ...]:
-    """The keys, spread over 64 bits again; the counts by column; and the bounds of the rows."""
+    """The keys, the counts by column, and the bounds of the rows."""
     low, bounds = from_binary(questions["low"], np.uint32)
-    keys = from_binary(questions["high"], np.uint16)[0].astype(np.uint64) << 32 | low
-    return keys * GOLDEN, _unpacked_counts(questions).reshape(len(keys), -1).T, bounds
+    middle = from_binary(questions["middle"], np.uint16)[0].astype(np.uint64)
+    high = from_binary(questions["high"], np.uint16)[0].astype(np.uint64)
+    steps = high << 48 | middle << 32 | low
+    keys = np.cumsum(steps)
+    keys -= np.repeat(keys[bounds[:-1]] - steps[bounds[:-1]], np.diff(bounds))
+    return keys, _unpacked_counts(questions).reshape(len(keys), -1).T, bounds
 
 
-def _answers(questions: pa.Table, totals: np.ndarray | None = None) -> pa.Table:
-    """Answer with the given totals of the distinct keys, or else with the questions' own sums."""
+def _answers(questions: pa.Table) -> pa.Table:
     keys, counts, bounds = _unpacked(questions)
     numbers = np.unique(keys, return_inverse=True)[1]
-    totals = _sums(numbers, counts) if totals is None else totals.reshape(-1, len(counts))
     asked = {name: questions[name] for name in ("block", "bucket")}
-    return pa.table(asked | _packed_counts(totals[numbers], bounds))
+    return pa.table(asked | _packed_counts(_sums(numbers, counts)[numbers], bounds))
 
 
 def _sums(numbers: np.ndarray, weights: np.ndarray | tuple[np.ndarray, ...]) -> np.ndarray:

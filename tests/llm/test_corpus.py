@@ -29,8 +29,8 @@ def test_copies_point_to_the_first_document_with_their_text(spark):
     assert (distinct.n_texts, distinct.n_bytes) == (3, 3)
 
 
-@pytest.mark.parametrize("most_without_relays", [11, 10])
-def test_every_block_learns_the_corpus_counts_of_its_words(scattered, most_without_relays):
+@pytest.mark.parametrize("n_blocks", [11, 40_000])
+def test_every_block_learns_the_corpus_counts_of_its_words(scattered, n_blocks):
     writer = Writer()
     texts = [None, *(writer.text(40) + " common" * 30 for _ in range(40))]
 
@@ -42,13 +42,28 @@ def test_every_block_learns_the_corpus_counts_of_its_words(scattered, most_witho
         counts = np.split(totals_of(words, totals)[0], bounds[1:-1])
         return pa.table({"doc_id": block.ids, "counts": counts})
 
-    blocks = Blocks(documents(scattered, texts), 11, (), most_without_relays).counted(count)
+    blocks = Blocks(documents(scattered, texts), n_blocks).counted(count)
     found = blocks.apply(report, "doc_id long, counts array<long>")
     words = [(text or "").split() for text in texts]
     expected = Counter(word for own in words for word in own)
     assert dict(found.collect()) == {n: [expected[w] for w in own] for n, own in enumerate(words)}
 
 
+@pytest.mark.parametrize("n_blocks", [1, 11, 40_000])
+def test_keys_that_differ_in_any_one_bit_are_counted_apart(scattered, n_blocks):
+    keys = np.array([0, *(1 << bit for bit in range(64)), 2**64 - 1], np.uint64)
+    weights = np.arange(1, len(keys) + 1)
+
+    def report(block, totals):
+        counts = [totals_of(keys, totals)[0]] * len(block.ids)
+        return pa.table({"doc_id": block.ids, "counts": counts})
+
+    blocks = Blocks(documents(scattered, ["x"] * 5), n_blocks)
+    counted = blocks.counted(lambda block: tally(keys, weights * len(block.ids)))
+    found = counted.apply(report, "doc_id long, counts array<long>")
+    assert dict(found.collect()) == dict.fromkeys(range(5), (5 * weights).tolist())
+
+
 def test_components_of_a_long_chain_a_star_and_odd_links(spark):
     chain = list(range(100, 164))
     Writer().random.shuffle(chain)
