@@ -1 +1,9 @@
 """Training, scoring and validation of the propensity and churn models, on Spark ML."""
+
+from pyspark import cloudpickle
+
+from bookvalue.models import calibration, ensembles, propensity, training_data, trees
+
+# Tasks carry the code of these modules with them, so executors need not have the package.
+for _module in (calibration, ensembles, propensity, training_data, trees):
+    cloudpickle.register_pickle_by_value(_module)
