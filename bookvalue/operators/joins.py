@@ -3,12 +3,13 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookvalue.sources.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+_FILTER_WORDS = 1 << 19
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -23,6 +24,22 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     return F.broadcast(rows) if size <= limit_bytes else rows
 
 
+def probably_among(rows: DataFrame, keys: DataFrame, hashed: Column) -> DataFrame:
+    """The rows whose 64-bit hash also occurs in ``keys``, and some others, without a shuffle.
+
+    The keys are broadcast as a Bloom filter of bounded size. Of the other rows it lets fewer than
+    one in ten pass at five million keys, and more beyond that, so an exact join has to follow.
+    """
+    word, one = F.shiftrightunsigned(hashed, 40) % _FILTER_WORDS, F.lit(1).cast("bigint")
+    places = (F.shiftrightunsigned(hashed, shift) % 64 for shift in (20, 26, 32))
+    bits = reduce(
+        Column.bitwiseOR, (F.call_function("shiftleft", one, at.cast("int")) for at in places)
+    )
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), is_marked, "left_semi")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bookvalue.functions.periods import period_start
 from bookvalue.functions.records import constant_table
+from bookvalue.operators.joins import probably_among
 from bookvalue.sources.documents import exists, matching_paths, read_document, write_document
 from bookvalue.sources.schemas import Schema, ddl
 from bookvalue.sources.tables import write_table
@@ -151,8 +152,8 @@ class KeyedTable:
         self.key = list(key)
         wanted = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.buckets = self.batches.last_notes().get("buckets", wanted)
-        hashed = F.xxhash64(*(F.col(name).cast(schema[name]) for name in key))
-        self.bucket = F.pmod(hashed, F.lit(self.buckets)).cast("int")
+        self._hash = F.xxhash64(*(F.col(name).cast(schema[name]) for name in key))
+        self.bucket = F.pmod(self._hash, F.lit(self.buckets)).cast("int")
         self._parts = _Parts(self.batches, self.bucket, snapshot_every)
 
     def upsert(self, number: int, rows: DataFrame) -> None:
@@ -182,8 +183,12 @@ class KeyedTable:
         return kept.unionByName(self._newest(changes))
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Like :meth:`read`, but only the rows whose key occurs in ``keys``."""
+        """Like :meth:`read`, but only the rows whose key occurs in ``keys``.
+
+        Many keys touch every bucket, so the other rows are sifted out before the join's shuffle.
+        """
         versions = self._parts.read(self._parts.contents(before), self._parts.touched_by(keys))
+        versions = probably_among(versions, keys, self._hash)
         return self._newest(versions.join(keys.select(self.key).distinct(), self.key, "left_semi"))
 
     def _write(self, number: int, rows: DataFrame, earlier: _Contents) -> None:

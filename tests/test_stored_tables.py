@@ -32,6 +32,26 @@ def test_a_lookup_reads_and_a_snapshot_rewrites_only_the_bucket_concerned(spark,
     assert_same_rows(reopened.read(), [(n, 2 * (n == 7)) for n in range(100)])
 
 
+def rows_shuffled(plan) -> int:
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return rows_shuffled(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(rows_shuffled(children.apply(n)) for n in range(children.size()))
+
+
+def test_a_lookup_in_every_bucket_does_not_shuffle_the_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = KeyedTable(session, str(tmp_path), {"id": "bigint", "value": "int"}, ["id"], buckets=3)
+    table.upsert(0, session.range(20_000).selectExpr("id", "0 AS value"))
+    found = table.lookup(session.range(0, 30_000, 100).selectExpr("CAST(id AS int) AS id"))
+    assert sorted(row.id for row in found.collect()) == list(range(0, 20_000, 100))
+    assert 0 < rows_shuffled(found._jdf.queryExecution().executedPlan()) < 2_000
+
+
 def test_a_very_late_record_meets_only_its_own_week_and_weeks_are_compacted(spark, tmp_path):
     table = HistoryTable(spark, str(tmp_path), EVENTS, "id", "time", compact_at=2)
 
